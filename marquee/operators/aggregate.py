@@ -80,10 +80,17 @@ def approx_distinct_by(
     value: str,
     name: str,
     count_name: str,
-    rsd: float = 0.01,
+    lg_config_k: int = 14,
 ) -> DataFrame:
-    """Exact row count and HyperLogLog++ distinct count of ``value`` per group."""
+    """Exact row count and an HLL sketch estimate of distinct ``value`` per group.
+
+    The DataSketches HLL sketch keeps exact coupon lists while a group is
+    small and switches to 2^lg_config_k registers when it grows (relative
+    standard error about 1.04 / sqrt(2^lg_config_k), 0.8% at the default),
+    so small groups are counted exactly and large ones in bounded memory.
+    Sketches merge across partitions, so the aggregate has a map-side phase.
+    """
     return df.groupBy(*_keys(keys)).agg(
         F.count(F.lit(1)).alias(count_name),
-        F.approx_count_distinct(value, rsd).alias(name),
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)).alias(name),
     )

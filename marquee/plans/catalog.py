@@ -220,9 +220,9 @@ def runtime_quantiles_by_genres_job(spark: SparkSession, root: str) -> DataFrame
     return runtime_quantiles_by_genres(catalog.titles(spark, root))
 
 
-def approx_distinct_titles_by_genres(titles: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per genres string: exact row count and a HyperLogLog++ count of title ids."""
-    return approx_distinct_by(titles, "genres", "tconst", "n_titles", "n_rows", rsd=rsd).select(
+def approx_distinct_titles_by_genres(titles: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per genres string: exact row count and an HLL sketch count of title ids."""
+    return approx_distinct_by(titles, "genres", "tconst", "n_titles", "n_rows", lg_config_k=lg_config_k).select(
         "genres", "n_rows", F.greatest(F.col("n_titles"), F.lit(1)).alias("n_titles")
     )
 
@@ -338,17 +338,20 @@ WHERE startYear IS NOT NULL AND runtimeMinutes IS NOT NULL AND isAdult IS NOT NU
 
 # --- one winner per group ---------------------------------------------------------
 
-_LONGEST_ORDER = (
-    F.col("runtimeMinutes").desc_nulls_last(),
-    F.col("tconst").asc_nulls_first(),
-    F.col("primaryTitle").asc_nulls_first(),
-)
+
+def _longest_order() -> list:
+    """Longest runtime first (NULL last), then tconst and title ascending."""
+    return [
+        F.col("runtimeMinutes").desc_nulls_last(),
+        F.col("tconst").asc_nulls_first(),
+        F.col("primaryTitle").asc_nulls_first(),
+    ]
 
 
 def longest_per_genres(titles: DataFrame, n: int = TOP_N) -> DataFrame:
     """Each genres string's longest title, then the n longest of those winners."""
     winners = first_per_group(
-        titles.select("genres", "tconst", "primaryTitle", "runtimeMinutes"), ["genres"], list(_LONGEST_ORDER)
+        titles.select("genres", "tconst", "primaryTitle", "runtimeMinutes"), ["genres"], _longest_order()
     )
     order = [F.col("runtimeMinutes").desc_nulls_last(), F.col("genres").asc_nulls_first()]
     return top_k(winners, order, n).select("genres", "primaryTitle", "runtimeMinutes")
@@ -371,7 +374,7 @@ WHERE rn = 1 ORDER BY runtimeMinutes DESC NULLS LAST, genres ASC NULLS FIRST LIM
 def longest_per_title_type(titles: DataFrame) -> DataFrame:
     """Each title type's longest title."""
     return first_per_group(
-        titles.select("titleType", "tconst", "primaryTitle", "runtimeMinutes"), ["titleType"], list(_LONGEST_ORDER)
+        titles.select("titleType", "tconst", "primaryTitle", "runtimeMinutes"), ["titleType"], _longest_order()
     )
 
 
