@@ -15,12 +15,35 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def checkpoint_dir(spark) -> str | None:
+    """The session's reliable checkpoint folder, if it names one."""
+    try:
+        d = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        d = None
+    return d or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small intermediate to the session's checkpoint folder and cut its lineage.
+
+    Later reads (a count, a broadcast) then read the checkpoint files instead
+    of recomputing the plan from the source. Without a checkpoint folder the
+    DataFrame is returned unchanged and simply recomputed.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``small`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    Counting runs one job over ``small``; callers use it for aggregated sides,
-    whose count is cheap next to shuffling the large side.
+    The side is materialized first, so counting it and then broadcasting it
+    does not run its plan twice. Above the bound it is returned as is and
+    joins by shuffle.
     """
+    small = materialize(small)
     n = small.count()
     return F.broadcast(small) if n <= max_rows else small
 

@@ -78,21 +78,18 @@ FROM title_basics b JOIN title_ratings r ON b.tconst = r.tconst
 def _rating_by(titles: DataFrame, ratings: DataFrame, key: str) -> DataFrame:
     """Pairs per ``key`` and their mean rating, without materializing the pairs.
 
-    Both sides are first reduced per ``tconst`` (titles: rows per (tconst, key);
-    ratings: count and sum per tconst). Those aggregates shuffle on ``tconst``,
-    the same partitioning the join needs, and a heavily repeated id cannot
-    multiply into a blow-up of pairs. Pair counts and rating sums then
-    follow by multiplying the per-id figures.
+    Ratings are first reduced to one row per ``tconst`` (count and sum, with a
+    map-side phase); that aggregate is already partitioned the way the join
+    needs, so each side moves once. With one ratings row per id, the join
+    cannot multiply rows, and a hot title id on the titles side is left to
+    adaptive execution's skew-join splitting. Pair counts and rating sums per
+    ``key`` then follow by summing the per-id figures.
     """
-    t = titles.where(F.col("tconst").isNotNull()).groupBy("tconst", key).agg(F.count(F.lit(1)).alias("_nt"))
     r = ratings.where(F.col("tconst").isNotNull()).groupBy("tconst").agg(
         F.count(F.lit(1)).alias("_nr"), F.sum("averageRating").alias("_sr")
     )
-    pairs = t.join(r, "tconst")
-    grouped = pairs.groupBy(key).agg(
-        F.sum(F.col("_nt") * F.col("_nr")).alias("n_rated"),
-        F.sum(F.col("_nt") * F.col("_sr")).alias("_sum"),
-    )
+    pairs = titles.select("tconst", key).join(r, "tconst")
+    grouped = pairs.groupBy(key).agg(F.sum("_nr").alias("n_rated"), F.sum("_sr").alias("_sum"))
     return grouped.select(key, "n_rated", (F.col("_sum") / F.col("n_rated")).alias("avg_rating"))
 
 
