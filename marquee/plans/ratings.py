@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.join import bounded_broadcast
 from marquee.operators.merge import latest_per_key, upsert
 from marquee.operators.topk import first_per_group
 from marquee.sources import catalog
@@ -22,9 +23,19 @@ RATING_VALUES = ("averageRating", "numVotes")
 UPDATE_ORDER = ("updated_at", "update_id")
 
 
-def join_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Title, rating and vote count for every matching (title, rating) pair."""
-    return titles.select("tconst", "primaryTitle").join(ratings, "tconst").select(
+def _ratings_side(ratings: DataFrame, max_broadcast_rows: int | None) -> DataFrame:
+    """The ratings side of a join, broadcast when asked and its row count allows."""
+    return ratings if max_broadcast_rows is None else bounded_broadcast(ratings, max_broadcast_rows)
+
+
+def join_ratings(titles: DataFrame, ratings: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+    """Title, rating and vote count for every matching (title, rating) pair.
+
+    With ``max_broadcast_rows`` the ratings side is broadcast if it has at
+    most that many rows; otherwise Spark chooses the strategy.
+    """
+    side = _ratings_side(ratings.select("tconst", *RATING_VALUES), max_broadcast_rows)
+    return titles.select("tconst", "primaryTitle").join(side, "tconst").select(
         "primaryTitle", "averageRating", "numVotes"
     )
 
@@ -39,13 +50,19 @@ FROM title_basics b JOIN title_ratings r ON b.tconst = r.tconst
 """
 
 
-def high_rated_titles(titles: DataFrame, ratings: DataFrame, threshold: float = HIGH_RATING) -> DataFrame:
+def high_rated_titles(
+    titles: DataFrame,
+    ratings: DataFrame,
+    threshold: float = HIGH_RATING,
+    max_broadcast_rows: int | None = None,
+) -> DataFrame:
     """Joined pairs rated strictly above ``threshold``.
 
     The rating filter is applied to the ratings side before the join, where it
     is pushed into the Parquet scan.
     """
     good = ratings.where(F.col("averageRating") > threshold).select("tconst", "averageRating")
+    good = _ratings_side(good, max_broadcast_rows)
     return titles.select("tconst", "primaryTitle").join(good, "tconst").select("primaryTitle", "averageRating")
 
 

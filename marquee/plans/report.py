@@ -9,6 +9,7 @@ re-parsing text for each result, and the lineage back to the text is cut.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,12 +54,14 @@ def title_report(
 ) -> TitleReport:
     """Run the report: parse, persist as Parquet, export CSV, and build results.
 
-    ``work_path`` receives the parsed rows as Parquet (replaced if present)
-    and must be on storage every executor can read. The export holds the
-    parsed rows as CSV with a header. Results are lazy DataFrames.
+    The parsed rows are written as Parquet into a new folder under
+    ``work_path``, which must be on storage every executor can read. The
+    export holds the parsed rows as CSV with a header. Results are lazy
+    DataFrames.
     """
     parsed = read_title_tsv(spark, input_path)
-    parsed.write.mode("overwrite").parquet(work_path)
-    titles = spark.read.schema(parsed.schema).parquet(work_path)
+    parsed_path = f"{work_path.rstrip('/')}/parsed-{uuid.uuid4().hex}"
+    parsed.write.parquet(parsed_path)
+    titles = spark.read.schema(parsed.schema).parquet(parsed_path)
     write_csv(titles, export_path, single_file=single_file)
     return TitleReport(titles=titles, results=report_queries(titles, ratings))

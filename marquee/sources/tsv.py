@@ -24,8 +24,9 @@ from marquee.schema import TITLE_SCHEMA
 MISSING = "\\N"
 
 
-def title_tsv_options(clean: bool = False) -> dict[str, str]:
-    opts = {"sep": "\t", "header": "true", "mode": "PERMISSIVE"}
+def title_tsv_options(clean: bool = False, mode: str = "PERMISSIVE") -> dict[str, str]:
+    """Reader options; ``mode`` is Spark's parse mode (PERMISSIVE, DROPMALFORMED, FAILFAST)."""
+    opts = {"sep": "\t", "header": "true", "mode": mode}
     if clean:
         opts.update({"nullValue": MISSING, "quote": ""})
     return opts
@@ -36,13 +37,15 @@ def read_title_tsv(
     path: str | list[str],
     clean: bool = False,
     recursive: bool = True,
+    mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """Parse title TSV files into the nine-column titles table.
 
     ``recursive`` reads files in sub-folders too, without turning folder
-    names into partition columns.
+    names into partition columns. ``mode`` other than PERMISSIVE drops or
+    rejects rows whose fields do not parse, instead of setting them NULL.
     """
-    reader = spark.read.schema(TITLE_SCHEMA).options(**title_tsv_options(clean))
+    reader = spark.read.schema(TITLE_SCHEMA).options(**title_tsv_options(clean, mode))
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.csv(path)
