@@ -1,11 +1,13 @@
 """Streaming jobs over the rating update feed.
 
-The feed arrives in ``received_at`` order, except that a redelivered update
-(an identical copy of an earlier row, ``received_at`` included) may arrive a
-few minutes of arrivals later. Watermarks are therefore set on
-``received_at`` or ``updated_at`` with a delay that covers that jitter; a copy
-that falls behind the watermark is dropped, which is harmless because its
-original was already taken.
+Results must not depend on arrival order, batch boundaries or restarts, so
+by default redeliveries are removed with exact streaming deduplication on
+``update_id``: its state keeps every id seen (use the RocksDB state store
+provider for large feeds). When the feed is known to arrive in
+``received_at`` order, with redelivered copies at most ``delay`` behind,
+passing ``delay`` switches to watermark-bounded deduplication, whose state
+holds only the ids within the delay; a copy that falls behind the watermark
+is then dropped, which is harmless because its original was already taken.
 """
 
 from __future__ import annotations
@@ -18,8 +20,6 @@ from marquee.plans.ratings import latest_updates, ratings_merge
 from marquee.schema import RATING_UPDATES_SCHEMA
 from marquee.streaming.changelog import changelog_writer, read_latest, start_changelog
 
-# How far behind the newest arrival a redelivered copy may come.
-REDELIVERY_DELAY = "1 hour"
 # Updates arriving more than this long after their event time are too late.
 LATENESS_LIMIT_HOURS = 48
 
@@ -32,12 +32,14 @@ def updates_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return r.parquet(folder)
 
 
-def dedup_updates(stream: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Each update once: redelivered copies within ``delay`` are dropped.
+def dedup_updates(stream: DataFrame, delay: str | None = None) -> DataFrame:
+    """Each update once, whatever the arrival order.
 
-    State holds the ids seen within the watermark delay only, so it stays
-    bounded however long the feed runs.
+    With ``delay`` (for feeds in ``received_at`` order whose copies come at
+    most that late) the state is bounded by a watermark instead.
     """
+    if delay is None:
+        return stream.dropDuplicates(["update_id"])
     return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["update_id"])
 
 
@@ -52,19 +54,26 @@ def read_dedup(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(RATING_UPDATES_SCHEMA).parquet(table_path)
 
 
-def per_day_partials(stream: DataFrame, limit_hours: int = LATENESS_LIMIT_HOURS) -> DataFrame:
+def per_day_partials(
+    stream: DataFrame, limit_hours: int = LATENESS_LIMIT_HOURS, delay_hours: int | None = None
+) -> DataFrame:
     """Per (UTC event day, title): counted updates and their rating sum.
 
     An update counts when it arrives at most ``limit_hours`` after its event
-    time; copies count once. Keeping the title in the key makes the number of
-    distinct titles per day exact (streaming aggregates cannot count distinct
-    values directly). The watermark on ``updated_at`` trails the newest event
-    by the lateness limit plus the redelivery jitter, so no counted update is
-    ever behind it, and day windows leave the state once it passes them.
+    time, a rule on the row alone; copies count once. Keeping the title in
+    the key makes the number of distinct titles per day exact (streaming
+    aggregates cannot count distinct values directly). With ``delay_hours``
+    (feeds in arrival order whose copies come at most that many hours late,
+    see ``dedup_updates``) a watermark on ``updated_at`` trailing by the
+    lateness limit plus that delay bounds both the dedup and the day-window
+    state: no counted update is ever behind it.
     """
     in_time = stream.where(F.col("received_at") <= F.col("updated_at") + F.expr(f"INTERVAL {limit_hours} HOURS"))
-    delay = f"{limit_hours + 1} hours"
-    once = in_time.withWatermark("updated_at", delay).dropDuplicatesWithinWatermark(["update_id"])
+    if delay_hours is None:
+        once = in_time.dropDuplicates(["update_id"])
+    else:
+        trail = f"{limit_hours + delay_hours} hours"
+        once = in_time.withWatermark("updated_at", trail).dropDuplicatesWithinWatermark(["update_id"])
     return once.groupBy(F.window("updated_at", "1 day").alias("w"), "tconst").agg(
         F.count(F.lit(1)).alias("n"), F.sum("averageRating").alias("rating_sum")
     ).select(F.col("w.start").alias("day_start"), "tconst", "n", "rating_sum")

@@ -132,3 +132,28 @@ def test_upsert_stream_equals_batch_merge(spark, tmp_path):
     batch = rq.ratings_merge(ratings, spark.createDataFrame(UPDATES, RATING_UPDATES_SCHEMA))
     assert_same_rows(_rows(got), _rows(batch))
     assert ("a", 7.0, 30) in _rows(got)
+
+
+def test_feed_results_do_not_depend_on_arrival_order(spark, tmp_path):
+    shuffled = list(reversed(UPDATES))
+    watched = str(tmp_path / "in")
+    out, log, ckpt1, ckpt2 = (str(tmp_path / n) for n in ("out", "log", "ck1", "ck2"))
+    for _ in _phased(spark, shuffled, RATING_UPDATES_SCHEMA, watched, 3):
+        s = rating_feed.dedup_updates(rating_feed.updates_stream(spark, watched, 1))
+        rating_feed.start_dedup(s, out, ckpt1).awaitTermination()
+        p = rating_feed.per_day_partials(rating_feed.updates_stream(spark, watched, 1))
+        rating_feed.start_per_day(p, log, ckpt2).awaitTermination()
+    assert_same_rows(_rows(rating_feed.read_dedup(spark, out)), sorted(set(UPDATES)))
+    assert [r.n_updates for r in rating_feed.read_per_day(spark, log).orderBy("day").collect()] == [3, 3, 1]
+
+
+def test_bounded_state_mode_on_an_ordered_feed(spark, tmp_path):
+    watched, out, log = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "log")
+    ck1, ck2 = str(tmp_path / "ck1"), str(tmp_path / "ck2")
+    for _ in _phased(spark, UPDATES, RATING_UPDATES_SCHEMA, watched, 3):
+        s = rating_feed.dedup_updates(rating_feed.updates_stream(spark, watched, 1), delay="1 hour")
+        rating_feed.start_dedup(s, out, ck1).awaitTermination()
+        p = rating_feed.per_day_partials(rating_feed.updates_stream(spark, watched, 1), delay_hours=1)
+        rating_feed.start_per_day(p, log, ck2).awaitTermination()
+    assert_same_rows(_rows(rating_feed.read_dedup(spark, out)), sorted(set(UPDATES)))
+    assert [r.n_updates for r in rating_feed.read_per_day(spark, log).orderBy("day").collect()] == [3, 3, 1]
