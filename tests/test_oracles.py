@@ -1,4 +1,4 @@
-"""Each query with reference SQL equals that SQL run by DuckDB on the same tables."""
+"""Each query with a SQL statement of its result equals that SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def scale(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, scale, name):
+def test_query_matches_its_sql(spark, scale, name):
     root, con = scale
     job, sql = CASES[name]
     assert_matches_sql(job(spark, root), con, sql)
