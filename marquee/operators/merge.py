@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.join import DEFAULT_BROADCAST_ROWS, materialize
+
 
 def latest_per_key(
     df: DataFrame,
@@ -45,6 +47,7 @@ def upsert(
     changes: DataFrame,
     key: str,
     values: Sequence[str],
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """``target`` with ``values`` replaced from ``changes`` where keys match.
 
@@ -52,19 +55,35 @@ def upsert(
     (duplicates stay duplicates, NULL keys pass through), matched rows take the
     change's values, and changes without a target row become new rows. The
     operation is idempotent: applying the same changes twice equals once.
+
+    Planned as a left outer join of the target with the changes, whose skewed
+    partitions adaptive execution can split (a full outer join cannot be
+    split), plus an anti join of the changes against the target's distinct
+    keys, where a hot key collapses to one row per partition before it moves.
+    Both joins read ``changes``, so it is materialized once (a checkpoint in
+    the session's checkpoint folder) rather than computed twice; when it has
+    at most ``max_broadcast_rows`` rows it is broadcast into the left join,
+    which then does not shuffle the target at all.
     """
+    changes = materialize(changes)
     c = changes.select(
         F.col(key).alias("_ck"),
         *[F.col(v).alias(f"_c_{v}") for v in values],
-        F.lit(True).alias("_hit"),
     )
-    j = target.join(c, on=target[key] == c["_ck"], how="full_outer")
-    cols = []
-    for name in target.columns:
-        if name == key:
-            cols.append(F.coalesce(target[key], F.col("_ck")).alias(key))
-        elif name in values:
-            cols.append(F.when(F.col("_hit"), F.col(f"_c_{name}")).otherwise(target[name]).alias(name))
-        else:
-            cols.append(target[name])
-    return j.select(*cols)
+    if changes.count() <= max_broadcast_rows:
+        c = F.broadcast(c)
+    hit = F.col("_ck").isNotNull()
+    matched = target.join(c, on=target[key] == c["_ck"], how="left")
+    kept = matched.select(
+        *[
+            F.when(hit, F.col(f"_c_{name}")).otherwise(target[name]).alias(name) if name in values else target[name]
+            for name in target.columns
+        ]
+    )
+    target_keys = target.select(F.col(key).alias("_tk")).where(F.col("_tk").isNotNull()).distinct()
+    added = changes.join(target_keys, on=changes[key] == target_keys["_tk"], how="left_anti")
+    padded = [
+        F.col(n) if n in changes.columns else F.lit(None).cast(target.schema[n].dataType).alias(n)
+        for n in target.columns
+    ]
+    return kept.unionByName(added.select(*padded))
