@@ -219,10 +219,11 @@ def ratings_merge(ratings: DataFrame, updates: DataFrame) -> DataFrame:
 
     Target rows of an updated title take the winner's values (duplicates stay
     duplicates), updated titles without a target row are added, and all other
-    rows, NULL ids included, pass through. Re-merging the same updates changes
-    nothing.
+    rows, NULL ids included, pass through. An update without a title id names
+    no title and is ignored, so re-merging the same updates changes nothing.
     """
-    winners = latest_updates(updates).select("tconst", *RATING_VALUES)
+    titled = updates.where(F.col("tconst").isNotNull())
+    winners = latest_updates(titled).select("tconst", *RATING_VALUES)
     return upsert(ratings.select("tconst", *RATING_VALUES), winners, "tconst", list(RATING_VALUES))
 
 
@@ -234,7 +235,7 @@ RATINGS_MERGE_SQL = """
 WITH w AS (
   SELECT tconst, averageRating, numVotes FROM (
     SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY updated_at DESC, update_id DESC) AS rn
-    FROM rating_updates) WHERE rn = 1)
+    FROM rating_updates WHERE tconst IS NOT NULL) WHERE rn = 1)
 SELECT r.tconst, coalesce(w.averageRating, r.averageRating) AS averageRating,
        CASE WHEN w.tconst IS NULL THEN r.numVotes ELSE w.numVotes END AS numVotes
 FROM title_ratings r LEFT JOIN w ON r.tconst = w.tconst
