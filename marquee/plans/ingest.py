@@ -1,11 +1,51 @@
-"""Ingest jobs for raw title TSV files: validation before loading."""
+"""Ingest jobs for raw title TSV files: validation, loading and quarantine."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marquee.schema import TITLE_LINES_SCHEMA, TITLE_SCHEMA
 from marquee.sources import catalog
-from marquee.sources.lines import validate_lines
+from marquee.sources.lines import classify_lines, numbered_lines, parse_clean, validate_lines
+from marquee.sources.tsv import read_title_tsv
+
+
+def ingest_title_files(spark: SparkSession, path: str | list[str], table_path: str, clean: bool = False) -> DataFrame:
+    """Parse title TSV files and append them to a Parquet titles table.
+
+    Returns the table as written. Appending never touches rows already in
+    the table.
+    """
+    read_title_tsv(spark, path, clean=clean).write.mode("append").parquet(table_path)
+    return spark.read.schema(TITLE_SCHEMA).parquet(table_path)
+
+
+def quarantine_title_files_to(
+    spark: SparkSession, path: str | list[str], titles_path: str, quarantine_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Load well-formed lines into ``titles_path`` and malformed ones into ``quarantine_path``.
+
+    The files are read and classified once; the classified lines are kept
+    (memory and disk, recomputable from lineage) for the two appends, so the
+    text is not parsed twice. Every data line lands in exactly one table.
+    """
+    classified = classify_lines(numbered_lines(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        classified.where(~F.col("malformed")).select(*parse_clean(F.col("line"))).write.mode("append").parquet(
+            titles_path
+        )
+        classified.where(F.col("malformed")).select("source_file", "line_no", "line").write.mode("append").parquet(
+            quarantine_path
+        )
+    finally:
+        classified.unpersist()
+    quarantine_schema = TITLE_LINES_SCHEMA[1:]
+    return (
+        spark.read.schema(TITLE_SCHEMA).parquet(titles_path),
+        spark.read.schema(quarantine_schema).parquet(quarantine_path),
+    )
 
 
 def title_tsv_validate(lines: DataFrame) -> DataFrame:

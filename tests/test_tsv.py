@@ -112,3 +112,15 @@ def test_validate_counts_per_file(spark, files):
             lines[0] == TITLE_HEADER,
         )
         assert got[name] == expected
+
+
+def test_quarantine_job_writes_both_tables(spark, files, tmp_path):
+    from marquee.plans.ingest import ingest_title_files, quarantine_title_files_to
+
+    folder, content = files
+    titles, bad = quarantine_title_files_to(spark, folder, str(tmp_path / "titles"), str(tmp_path / "bad"))
+    data = list(tsv_rules.data_lines(content))
+    assert titles.count() + bad.count() == len(data)
+    assert _bag(bad.collect()) == _bag((n, no, line) for n, no, line in data if tsv_rules.malformed(line))
+    loaded = ingest_title_files(spark, folder, str(tmp_path / "loaded"))
+    assert _bag(loaded.collect()) == _bag(tsv_rules.parse_default(line) for _, _, line in data)
