@@ -94,3 +94,16 @@ def approx_distinct_by(
         F.count(F.lit(1)).alias(count_name),
         F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)).alias(name),
     )
+
+
+def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys found in two or more rows: key, n_rows, n_distinct (distinct whole rows).
+
+    Distinct rows compare all columns with NULL equal to NULL, as grouping
+    does. Both levels are partial hash aggregates: the first shuffles on the
+    whole row, so a hot key's distinct records spread over tasks, and the
+    second moves one small row per (key, record) group.
+    """
+    records = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = records.groupBy(key).agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
+    return per_key.where(F.col("n_rows") >= 2)

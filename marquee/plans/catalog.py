@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.aggregate import approx_distinct_by, count_by, mean_by, numeric_stats_by, quantiles_by
+from marquee.operators.aggregate import (
+    approx_distinct_by,
+    count_by,
+    duplicate_keys,
+    mean_by,
+    numeric_stats_by,
+    quantiles_by,
+)
 from marquee.operators.join import attach_group_aggregates
 from marquee.operators.profile import numeric_summary, table_profile
 from marquee.operators.topk import first_per_group, top_k
@@ -235,13 +242,9 @@ def duplicate_title_ids(titles: DataFrame) -> DataFrame:
     """Title ids found in two or more rows, with their row and distinct-record counts.
 
     Distinct records compare all columns with NULL equal to NULL, which is how
-    grouping treats NULLs. Both levels are partial hash aggregates.
+    grouping treats NULLs.
     """
-    records = titles.groupBy(*titles.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = records.groupBy("tconst").agg(
-        F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
-    )
-    return per_id.where(F.col("n_rows") >= 2)
+    return duplicate_keys(titles, "tconst")
 
 
 def duplicate_title_ids_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.aggregate import duplicate_keys
 from marquee.operators.join import bounded_broadcast
 from marquee.operators.merge import latest_per_key, upsert
 from marquee.operators.topk import first_per_group
@@ -177,6 +178,45 @@ WHERE rn = 1
 """
 
 
+# --- ratings quality ------------------------------------------------------------------
+
+
+def orphan_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Rating rows whose title id matches no title record (NULL ids included).
+
+    An anti join against the titles' distinct ids: the distinct collapses any
+    repeated id before the shuffle, so a hot id costs one row per partition.
+    """
+    ids = titles.select("tconst").where(F.col("tconst").isNotNull()).distinct()
+    return ratings.join(ids, on="tconst", how="left_anti").select("tconst", *RATING_VALUES)
+
+
+def orphan_ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    return orphan_ratings(catalog.titles(spark, root), catalog.ratings(spark, root))
+
+
+ORPHAN_RATINGS_SQL = """
+SELECT r.tconst, r.averageRating, r.numVotes FROM title_ratings r
+WHERE NOT EXISTS (SELECT 1 FROM title_basics b WHERE b.tconst = r.tconst)
+"""
+
+
+def duplicate_rating_ids(ratings: DataFrame) -> DataFrame:
+    """Title ids with two or more rating rows, with row and distinct-row counts."""
+    return duplicate_keys(ratings.select("tconst", *RATING_VALUES), "tconst")
+
+
+def duplicate_rating_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_rating_ids(catalog.ratings(spark, root))
+
+
+DUPLICATE_RATING_IDS_SQL = """
+SELECT tconst, sum(n) AS n_rows, count(*) AS n_distinct
+FROM (SELECT tconst, averageRating, numVotes, count(*) AS n FROM title_ratings GROUP BY ALL)
+GROUP BY tconst HAVING sum(n) >= 2
+"""
+
+
 # --- rating feed --------------------------------------------------------------------
 
 

@@ -40,6 +40,8 @@ CASES = {
     "top_rated_per_genres": (rq.top_rated_per_genres_job, rq.TOP_RATED_PER_GENRES_SQL),
     "rating_updates_latest": (rq.rating_updates_latest_job, rq.RATING_UPDATES_LATEST_SQL),
     "ratings_merge": (rq.ratings_merge_job, rq.RATINGS_MERGE_SQL),
+    "orphan_ratings": (rq.orphan_ratings_job, rq.ORPHAN_RATINGS_SQL),
+    "duplicate_rating_ids": (rq.duplicate_rating_ids_job, rq.DUPLICATE_RATING_IDS_SQL),
     "assemble_features": (mq.assemble_features_job, mq.ASSEMBLE_FEATURES_SQL),
     "linreg_fit": (mq.linreg_fit_job, mq.LINREG_FIT_SQL),
     "linreg_predict": (mq.linreg_predict_job, mq.LINREG_PREDICT_SQL),
