@@ -119,3 +119,36 @@ def test_upsert_matches_brute_force_and_is_idempotent(spark, target, changes, br
     twice = collections.Counter(tuple(r) for r in upsert(once, c, "k", ["v"], max_broadcast_rows=limit).collect())
     non_null_expected = collections.Counter({r: n for r, n in expected.items() if r[0] is not None})
     assert collections.Counter({r: n for r, n in twice.items() if r[0] is not None}) == non_null_expected
+
+
+file_sets = st.lists(
+    st.lists(st.one_of(st.just(""), st.text(alphabet="ab\t\"\\N 1", min_size=1, max_size=40)), min_size=1, max_size=400),
+    min_size=1,
+    max_size=3,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(files=file_sets, split_bytes=st.sampled_from([1024, 4096, 1 << 20]))
+def test_line_numbers_match_file_positions(spark, tmp_path_factory, files, split_bytes):
+    from marquee.sources.lines import numbered_lines
+
+    folder = tmp_path_factory.mktemp("lines")
+    for i, lines in enumerate(files):
+        (folder / f"f{i}.tsv").write_text("\n".join(lines), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        got = sorted(tuple(r) for r in numbered_lines(spark, str(folder)).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    expected = []
+    for i, lines in enumerate(files):
+        # text after the last newline is a line only if it is not empty
+        content = "\n".join(lines)
+        kept = content.split("\n") if content else []
+        if kept and kept[-1] == "":
+            kept = kept[:-1]
+        expected += [(f"f{i}.tsv", n + 1, line) for n, line in enumerate(kept)]
+    assert got == sorted(expected)
