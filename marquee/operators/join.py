@@ -16,12 +16,17 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def checkpoint_dir(spark) -> str | None:
-    """The session's reliable checkpoint folder, if it names one."""
+    """The session's reliable checkpoint folder, if it names one.
+
+    The SparkContext's folder is authoritative (``spark.checkpoint.dir`` is
+    applied to it at start-up); the setting itself is consulted only where
+    no context is reachable from Python.
+    """
     try:
-        d = spark.sparkContext.getCheckpointDir()
+        sc = spark.sparkContext
     except Exception:
-        d = None
-    return d or spark.conf.get("spark.checkpoint.dir", None)
+        return spark.conf.get("spark.checkpoint.dir", None)
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -152,3 +152,54 @@ def test_line_numbers_match_file_positions(spark, tmp_path_factory, files, split
             kept = kept[:-1]
         expected += [(f"f{i}.tsv", n + 1, line) for n, line in enumerate(kept)]
     assert got == sorted(expected)
+
+
+feed_rows = st.lists(
+    st.tuples(
+        st.integers(min_value=1, max_value=30),  # update id
+        st.sampled_from(["a", "b", "c", "d"]),
+        st.integers(min_value=0, max_value=96),  # event hour offset
+        st.integers(min_value=0, max_value=80),  # arrival delay in hours
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(raw=feed_rows, seed=st.integers(0, 1000), phases=st.integers(1, 3))
+def test_feed_streams_match_brute_force_in_any_order(spark, tmp_path_factory, raw, seed, phases):
+    import random
+
+    from marquee.schema import RATING_UPDATES_SCHEMA
+    from marquee.streaming import rating_feed
+
+    by_id = {}
+    for uid, k, h, late in raw:
+        ev = base_time + dt.timedelta(hours=h)
+        by_id.setdefault(uid, (uid, k, float(uid % 9) + 1.0, uid, ev, ev + dt.timedelta(hours=late)))
+    rows = [by_id[uid] for uid, _, _, _ in raw]  # copies of an id are identical
+    random.Random(seed).shuffle(rows)
+    root = tmp_path_factory.mktemp("feed")
+    watched = str(root / "in")
+    size = (len(rows) + phases - 1) // phases
+    for p in range(phases):
+        part = rows[p * size:(p + 1) * size]
+        if part:
+            spark.createDataFrame(part, RATING_UPDATES_SCHEMA).coalesce(1).write.mode("append").parquet(watched)
+        s = rating_feed.dedup_updates(rating_feed.updates_stream(spark, watched, 1))
+        rating_feed.start_dedup(s, str(root / "dedup"), str(root / "ck1")).awaitTermination()
+        d = rating_feed.per_day_partials(rating_feed.updates_stream(spark, watched, 1))
+        rating_feed.start_per_day(d, str(root / "log"), str(root / "ck2")).awaitTermination()
+    got = sorted(tuple(r) for r in rating_feed.read_dedup(spark, str(root / "dedup")).collect())
+    assert got == sorted(set(rows))
+    counted = [r for r in set(rows) if r[5] - r[4] <= dt.timedelta(hours=48)]
+    expected = {}
+    for r in counted:
+        expected.setdefault(r[4].date(), []).append(r)
+    daily = {r.day: (r.n_updates, r.n_titles, r.avg_rating) for r in rating_feed.read_per_day(spark, str(root / "log")).collect()}
+    assert set(daily) == set(expected)
+    for day, rs in expected.items():
+        n, titles, avg = daily[day]
+        assert (n, titles) == (len(rs), len({r[1] for r in rs}))
+        assert abs(avg - sum(r[2] for r in rs) / len(rs)) < 1e-9
