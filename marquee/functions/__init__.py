@@ -1,7 +1,6 @@
 """Column expressions shared by the operators; all are JVM-side built-ins."""
 
 from marquee.functions.columns import (
-    desc_nulls_last,
     int32_or_null,
     is_int32_text,
     is_null_or_int32_text,
@@ -9,7 +8,6 @@ from marquee.functions.columns import (
 )
 
 __all__ = [
-    "desc_nulls_last",
     "int32_or_null",
     "is_int32_text",
     "is_null_or_int32_text",

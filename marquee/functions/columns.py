@@ -37,10 +37,6 @@ def is_null_or_int32_text(c: Column | str, null_text: str = "\\N") -> Column:
     return F.coalesce(c == F.lit(null_text), F.lit(False)) | is_int32_text(c)
 
 
-def desc_nulls_last(c: Column | str) -> Column:
-    return _col(c).desc_nulls_last()
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.functions.columns import utc_date
 from marquee.plans.ratings import latest_updates, ratings_merge
 from marquee.schema import RATING_UPDATES_SCHEMA
 from marquee.streaming.changelog import changelog_writer, read_latest, start_changelog
@@ -89,9 +90,8 @@ def read_per_day(spark: SparkSession, log_path: str) -> DataFrame:
     daily = cur.groupBy("day_start").agg(
         F.sum("n").alias("n_updates"), F.count(F.lit(1)).alias("n_titles"), F.sum("rating_sum").alias("_s")
     )
-    day = F.date_from_unix_date((F.unix_seconds(F.col("day_start")) / F.lit(86400)).cast("int"))
     return daily.select(
-        day.alias("day"), "n_updates", "n_titles", (F.col("_s") / F.col("n_updates")).alias("avg_rating")
+        utc_date("day_start").alias("day"), "n_updates", "n_titles", (F.col("_s") / F.col("n_updates")).alias("avg_rating")
     )
 
 
