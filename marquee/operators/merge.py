@@ -19,25 +19,22 @@ def latest_per_key(
     key: str,
     order: Sequence[str],
     values: Sequence[str],
-    count_distinct: str | None = None,
-    count_name: str = "n_updates",
+    count_name: str | None = None,
 ) -> DataFrame:
     """One row per ``key`` with ``values`` of the row that is largest in ``order``.
 
     ``order`` is compared lexicographically, larger wins; it must make the
     winner unique up to identical rows. The winner is taken with ``max`` over a
     struct whose leading fields are the order columns, so the aggregate has a
-    map-side phase. With ``count_distinct`` the number of distinct values of
-    that column per key is added as ``count_name``.
+    map-side phase. With ``count_name`` the number of rows per key is added.
     """
     fields = list(order) + [v for v in values if v not in order]
-    winner = F.max(F.struct(*[F.col(c) for c in fields])).alias("_w")
-    aggs = [winner]
-    if count_distinct:
-        aggs.append(F.count_distinct(count_distinct).alias(count_name))
+    aggs = [F.max(F.struct(*[F.col(c) for c in fields])).alias("_w")]
+    if count_name:
+        aggs.append(F.count(F.lit(1)).alias(count_name))
     grouped = df.groupBy(key).agg(*aggs)
     out = [key] + [F.col(f"_w.{v}").alias(v) for v in values]
-    if count_distinct:
+    if count_name:
         out.append(count_name)
     return grouped.select(*out)
 

@@ -230,14 +230,17 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 
 def rating_updates_latest(updates: DataFrame) -> DataFrame:
-    """Current rating of each title from the feed, with its number of updates."""
+    """Current rating of each title from the feed, with its number of updates.
+
+    Rows sharing an update id are copies, identical in every column, so a
+    ``distinct`` over the needed columns leaves each update once; it is a hash
+    aggregate on the whole row, which spreads even a hot title's updates over
+    tasks. Counting the remaining rows per title then counts distinct ids.
+    """
+    cols = ["update_id", "tconst", *RATING_VALUES, "updated_at"]
+    once = updates.select(*cols).distinct()
     return latest_per_key(
-        updates,
-        "tconst",
-        UPDATE_ORDER,
-        ["update_id", *RATING_VALUES, "updated_at"],
-        count_distinct="update_id",
-        count_name="n_updates",
+        once, "tconst", UPDATE_ORDER, ["update_id", *RATING_VALUES, "updated_at"], count_name="n_updates"
     )
 
 

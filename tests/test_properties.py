@@ -88,7 +88,7 @@ def test_latest_per_key_matches_brute_force(spark, raw):
     rows = _update_rows(raw)
     df = spark.createDataFrame(rows, "update_id bigint, tconst string, averageRating double, numVotes bigint, updated_at timestamp")
     got = {r.tconst: tuple(r)[1:] for r in latest_per_key(
-        df, "tconst", ["updated_at", "update_id"], ["update_id", "averageRating"], count_distinct="update_id"
+        df.distinct(), "tconst", ["updated_at", "update_id"], ["update_id", "averageRating"], count_name="n"
     ).collect()}
     expected = {}
     for k in {r[1] for r in rows}:
