@@ -10,9 +10,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows a side may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest estimated size in bytes of a side broadcast to every executor.
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def _width(dt: T.DataType) -> int:
+    """Default byte width of a value, as Spark's planner estimates it."""
+    if isinstance(dt, T.StructType):
+        return sum(_width(f.dataType) for f in dt.fields)
+    if isinstance(dt, (T.ArrayType, T.MapType, T.BinaryType)):
+        return 100
+    if isinstance(dt, T.StringType):
+        return 20
+    if isinstance(dt, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    if isinstance(dt, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dt, T.DecimalType):
+        return 8 if dt.precision <= 18 else 16
+    return 8
+
+
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """Rows times the schema's default row width (a string counts 20 bytes)."""
+    return rows * max(1, _width(df.schema))
 
 
 def checkpoint_dir(spark) -> str | None:
@@ -41,23 +64,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast if it has at most ``max_rows`` rows.
+def bounded_broadcast(small: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``small`` marked for broadcast if its estimated size is at most ``max_bytes``.
 
     The side is materialized first, so counting it and then broadcasting it
-    does not run its plan twice. Above the bound it is returned as is and
+    does not run its plan twice. The size is its row count times the
+    schema's default row width. Above the bound it is returned as is and
     joins by shuffle.
     """
     small = materialize(small)
     n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
+    return F.broadcast(small) if estimated_bytes(small, n) <= max_bytes else small
 
 
 def attach_group_aggregates(
     df: DataFrame,
     keys: Sequence[str],
     aggregates: Sequence[Column],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Every row of ``df`` with aggregates over its group appended.
 
@@ -71,7 +95,7 @@ def attach_group_aggregates(
     grouped = df.groupBy(*keys).agg(*aggregates)
     for k, alias in renamed.items():
         grouped = grouped.withColumnRenamed(k, alias)
-    side = bounded_broadcast(grouped, max_broadcast_rows)
+    side = bounded_broadcast(grouped, max_broadcast_bytes)
     cond = None
     for k, alias in renamed.items():
         c = df[k].eqNullSafe(side[alias])

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.join import DEFAULT_BROADCAST_ROWS, materialize
+from marquee.operators.join import DEFAULT_BROADCAST_BYTES, estimated_bytes, materialize
 
 
 def latest_per_key(
@@ -44,7 +44,7 @@ def upsert(
     changes: DataFrame,
     key: str,
     values: Sequence[str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """``target`` with ``values`` replaced from ``changes`` where keys match.
 
@@ -58,16 +58,16 @@ def upsert(
     split), plus an anti join of the changes against the target's distinct
     keys, where a hot key collapses to one row per partition before it moves.
     Both joins read ``changes``, so it is materialized once (a checkpoint in
-    the session's checkpoint folder) rather than computed twice; when it has
-    at most ``max_broadcast_rows`` rows it is broadcast into the left join,
-    which then does not shuffle the target at all.
+    the session's checkpoint folder) rather than computed twice; when its
+    estimated size is at most ``max_broadcast_bytes`` it is broadcast into the
+    left join, which then does not shuffle the target at all.
     """
     changes = materialize(changes)
     c = changes.select(
         F.col(key).alias("_ck"),
         *[F.col(v).alias(f"_c_{v}") for v in values],
     )
-    if changes.count() <= max_broadcast_rows:
+    if estimated_bytes(c, changes.count()) <= max_broadcast_bytes:
         c = F.broadcast(c)
     hit = F.col("_ck").isNotNull()
     matched = target.join(c, on=target[key] == c["_ck"], how="left")

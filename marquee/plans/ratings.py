@@ -24,18 +24,18 @@ RATING_VALUES = ("averageRating", "numVotes")
 UPDATE_ORDER = ("updated_at", "update_id")
 
 
-def _ratings_side(ratings: DataFrame, max_broadcast_rows: int | None) -> DataFrame:
+def _ratings_side(ratings: DataFrame, max_broadcast_bytes: int | None) -> DataFrame:
     """The ratings side of a join, broadcast when asked and its row count allows."""
-    return ratings if max_broadcast_rows is None else bounded_broadcast(ratings, max_broadcast_rows)
+    return ratings if max_broadcast_bytes is None else bounded_broadcast(ratings, max_broadcast_bytes)
 
 
-def join_ratings(titles: DataFrame, ratings: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def join_ratings(titles: DataFrame, ratings: DataFrame, max_broadcast_bytes: int | None = None) -> DataFrame:
     """Title, rating and vote count for every matching (title, rating) pair.
 
-    With ``max_broadcast_rows`` the ratings side is broadcast if it has at
-    most that many rows; otherwise Spark chooses the strategy.
+    With ``max_broadcast_bytes`` the ratings side is broadcast if its
+    estimated size is at most that; otherwise Spark chooses the strategy.
     """
-    side = _ratings_side(ratings.select("tconst", *RATING_VALUES), max_broadcast_rows)
+    side = _ratings_side(ratings.select("tconst", *RATING_VALUES), max_broadcast_bytes)
     return titles.select("tconst", "primaryTitle").join(side, "tconst").select(
         "primaryTitle", "averageRating", "numVotes"
     )
@@ -55,7 +55,7 @@ def high_rated_titles(
     titles: DataFrame,
     ratings: DataFrame,
     threshold: float = HIGH_RATING,
-    max_broadcast_rows: int | None = None,
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Joined pairs rated strictly above ``threshold``.
 
@@ -63,7 +63,7 @@ def high_rated_titles(
     is pushed into the Parquet scan.
     """
     good = ratings.where(F.col("averageRating") > threshold).select("tconst", "averageRating")
-    good = _ratings_side(good, max_broadcast_rows)
+    good = _ratings_side(good, max_broadcast_bytes)
     return titles.select("tconst", "primaryTitle").join(good, "tconst").select("primaryTitle", "averageRating")
 
 

@@ -107,8 +107,8 @@ changes_st = st.dictionaries(st.one_of(st.none(), st.sampled_from(["a", "b", "c"
 def test_upsert_matches_brute_force_and_is_idempotent(spark, target, changes, broadcast):
     t = spark.createDataFrame(target, "k string, v int")
     c = spark.createDataFrame(list(changes.items()), "k string, v int")
-    limit = 100 if broadcast else 0
-    once = upsert(t, c, "k", ["v"], max_broadcast_rows=limit)
+    limit = 10_000 if broadcast else 0
+    once = upsert(t, c, "k", ["v"], max_broadcast_bytes=limit)
     got = collections.Counter(tuple(r) for r in once.collect())
     present = {k for k, _ in target if k is not None}
     expected = collections.Counter(
@@ -116,7 +116,7 @@ def test_upsert_matches_brute_force_and_is_idempotent(spark, target, changes, br
         + [(k, v) for k, v in changes.items() if k is None or k not in present]
     )
     assert got == expected
-    twice = collections.Counter(tuple(r) for r in upsert(once, c, "k", ["v"], max_broadcast_rows=limit).collect())
+    twice = collections.Counter(tuple(r) for r in upsert(once, c, "k", ["v"], max_broadcast_bytes=limit).collect())
     non_null_expected = collections.Counter({r: n for r, n in expected.items() if r[0] is not None})
     assert collections.Counter({r: n for r, n in twice.items() if r[0] is not None}) == non_null_expected
 
