@@ -47,10 +47,12 @@ def test_first_per_group_matches_brute_force(spark, rows):
 
 
 @SETTINGS
-@given(rows=rows_kvn)
-def test_group_mean_joined_back_matches_brute_force(spark, rows):
+@given(rows=rows_kvn, broadcast=st.booleans())
+def test_group_mean_joined_back_matches_brute_force(spark, rows, broadcast):
     df = spark.createDataFrame(rows, "k string, v int, n string")
-    got = sorted((tuple(r) for r in attach_group_aggregates(df, ["k"], [F.avg("v").alias("m")]).collect()), key=repr)
+    limit = 1 << 20 if broadcast else 0  # 0 forces the shuffle join
+    joined = attach_group_aggregates(df, ["k"], [F.avg("v").alias("m")], max_broadcast_bytes=limit)
+    got = sorted((tuple(r) for r in joined.collect()), key=repr)
     sums = collections.defaultdict(list)
     for k, v, _ in rows:
         if v is not None:
