@@ -1,7 +1,9 @@
 """Joins whose broadcast side is bounded by a measured size.
 
-A side is broadcast only after counting its rows; above the bound the join is
-left to a shuffle join, where adaptive execution splits skewed partitions.
+A side is broadcast only after it is materialized and counted and its
+estimated size (rows times default row width) is under a bound; above the
+bound the join is left to a shuffle join, where adaptive execution splits
+skewed partitions.
 """
 
 from __future__ import annotations
@@ -64,15 +66,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df
 
 
-def bounded_broadcast(small: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+def bounded_broadcast(
+    small: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES, materialize_first: bool = True
+) -> DataFrame:
     """``small`` marked for broadcast if its estimated size is at most ``max_bytes``.
 
     The side is materialized first, so counting it and then broadcasting it
     does not run its plan twice. The size is its row count times the
     schema's default row width. Above the bound it is returned as is and
-    joins by shuffle.
+    joins by shuffle. ``materialize_first=False`` keeps the side inside the
+    caller's query (the count then runs separately), for sides whose values
+    must come from the same query execution as the other side.
     """
-    small = materialize(small)
+    if materialize_first:
+        small = materialize(small)
     n = small.count()
     return F.broadcast(small) if estimated_bytes(small, n) <= max_bytes else small
 

@@ -1,7 +1,8 @@
 """Latest-wins selection and upsert of keyed rows.
 
-Both are expressed as aggregates and one outer join, so they run as ordinary
-shuffles; a hot key is reduced by the partial aggregate before it moves.
+The winner per key is an aggregate with a map-side phase, so a hot key is
+reduced before it moves. The upsert is a left outer join plus an anti join,
+both of which adaptive execution can split when a key is skewed.
 """
 
 from __future__ import annotations
