@@ -36,3 +36,16 @@ def rating_updates(spark: SparkSession, root: str) -> DataFrame:
 
 def title_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TITLE_LINES)
+
+
+def save_bucketed(df: DataFrame, table: str, path: str, key: str = "tconst", buckets: int = 512) -> DataFrame:
+    """Store ``df`` as a table bucketed and sorted by ``key`` at ``path``.
+
+    Titles and ratings bucketed the same way on ``tconst`` join, and
+    aggregate per title, without a shuffle: every later query reads
+    co-partitioned buckets instead of moving both tables again. ``path``
+    must be new (nothing is replaced), on storage every executor reads; the
+    table is registered in the session's catalog under ``table``.
+    """
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).mode("errorifexists").saveAsTable(table)
+    return df.sparkSession.table(table)
