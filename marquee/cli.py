@@ -7,14 +7,15 @@ Run with spark-submit (or python with pyspark installed)::
         --work s3://b/work --results s3://b/out/results [--single-file]
 
 The session comes from spark-submit's configuration. Each named result is
-written as Parquet under ``--results/<name>``; the parsed titles are exported
-as CSV under ``--export``.
+written as Parquet under ``--results/<name>``, a few at a time
+(``--parallel``); the parsed titles are exported as CSV under ``--export``.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -27,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--work", required=True, help="shared folder for the parsed Parquet copy")
     r.add_argument("--results", required=True, help="folder for one Parquet table per result")
     r.add_argument("--single-file", action="store_true", help="export as one CSV file")
+    r.add_argument("--parallel", type=int, default=4, help="results written concurrently")
     return p
 
 
@@ -40,8 +42,15 @@ def main(argv: list[str] | None = None) -> int:
     ratings = spark.read.parquet(args.ratings)
     report = title_report(spark, args.input, ratings, args.export, args.work, single_file=args.single_file)
     base = args.results.rstrip("/")
-    for name, df in report.results.items():
+
+    def write(item):
+        name, df = item
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
+
+    # the results are small, independent jobs; submitting a few at once keeps
+    # the cluster busy instead of running them one after another
+    with ThreadPoolExecutor(max_workers=max(1, args.parallel)) as pool:
+        list(pool.map(write, report.results.items()))
     return 0
 
 
