@@ -14,8 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest estimated size in bytes of a side broadcast to every executor.
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def session_broadcast_limit(spark) -> int:
+    """The session's broadcast threshold in bytes (0 when broadcasting is off).
+
+    Read from ``spark.sql.autoBroadcastJoinThreshold`` (default 10 MB), so
+    explicit broadcasts follow the same limit Spark applies on its own.
+    """
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    number = text.rstrip("bkmg")
+    unit = text[len(number):] or "b"
+    value = int(float(number) * _UNITS.get(unit, 1))
+    return max(0, value)
 
 
 def _width(dt: T.DataType) -> int:
@@ -67,28 +79,32 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def bounded_broadcast(
-    small: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES, materialize_first: bool = True
+    small: DataFrame, max_bytes: int | None = None, materialize_first: bool = True
 ) -> DataFrame:
     """``small`` marked for broadcast if its estimated size is at most ``max_bytes``.
 
-    The side is materialized first, so counting it and then broadcasting it
-    does not run its plan twice. The size is its row count times the
-    schema's default row width. Above the bound it is returned as is and
-    joins by shuffle. ``materialize_first=False`` keeps the side inside the
-    caller's query (the count then runs separately), for sides whose values
-    must come from the same query execution as the other side.
+    ``max_bytes`` defaults to the session's broadcast threshold. The side is
+    materialized first, so counting it and then broadcasting it does not run
+    its plan twice. The size is its row count times the schema's default row
+    width. Above the bound it is returned as is and joins by shuffle.
+    ``materialize_first=False`` keeps the side inside the caller's query (the
+    count then runs separately), for sides whose values must come from the
+    same query execution as the other side.
     """
+    limit = session_broadcast_limit(small.sparkSession) if max_bytes is None else max_bytes
     if materialize_first:
         small = materialize(small)
+    if limit <= 0:
+        return small
     n = small.count()
-    return F.broadcast(small) if estimated_bytes(small, n) <= max_bytes else small
+    return F.broadcast(small) if estimated_bytes(small, n) <= limit else small
 
 
 def attach_group_aggregates(
     df: DataFrame,
     keys: Sequence[str],
     aggregates: Sequence[Column],
-    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Every row of ``df`` with aggregates over its group appended.
 

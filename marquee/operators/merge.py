@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.join import DEFAULT_BROADCAST_BYTES, estimated_bytes, materialize
+from marquee.operators.join import estimated_bytes, materialize, session_broadcast_limit
 
 
 def latest_per_key(
@@ -45,7 +45,7 @@ def upsert(
     changes: DataFrame,
     key: str,
     values: Sequence[str],
-    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """``target`` with ``values`` replaced from ``changes`` where keys match.
 
@@ -60,15 +60,17 @@ def upsert(
     keys, where a hot key collapses to one row per partition before it moves.
     Both joins read ``changes``, so it is materialized once (a checkpoint in
     the session's checkpoint folder) rather than computed twice; when its
-    estimated size is at most ``max_broadcast_bytes`` it is broadcast into the
-    left join, which then does not shuffle the target at all.
+    estimated size is at most ``max_broadcast_bytes`` (default: the session's
+    broadcast threshold) it is broadcast into the left join, which then does
+    not shuffle the target at all.
     """
     changes = materialize(changes)
     c = changes.select(
         F.col(key).alias("_ck"),
         *[F.col(v).alias(f"_c_{v}") for v in values],
     )
-    if estimated_bytes(c, changes.count()) <= max_broadcast_bytes:
+    limit = session_broadcast_limit(target.sparkSession) if max_broadcast_bytes is None else max_broadcast_bytes
+    if limit > 0 and estimated_bytes(c, changes.count()) <= limit:
         c = F.broadcast(c)
     hit = F.col("_ck").isNotNull()
     matched = target.join(c, on=target[key] == c["_ck"], how="left")

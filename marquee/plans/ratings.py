@@ -93,20 +93,31 @@ FROM title_basics b JOIN title_ratings r ON b.tconst = r.tconst
 """
 
 
+def _per_title_side(per_title: DataFrame) -> DataFrame:
+    """A per-title ratings aggregate, ready to be joined with titles.
+
+    It goes through the size-checked broadcast: materialized once, then
+    broadcast when small. When large, it reaches the join as a plain shuffle
+    of checkpointed rows, which is what adaptive execution needs to split a
+    hot title id's partition on the titles side (it cannot split a join
+    input that is still an aggregate).
+    """
+    return bounded_broadcast(per_title)
+
+
 def _rating_by(titles: DataFrame, ratings: DataFrame, key: str) -> DataFrame:
     """Pairs per ``key`` and their mean rating, without materializing the pairs.
 
     Ratings are first reduced to one row per ``tconst`` (count and sum, with a
-    map-side phase); that aggregate is already partitioned the way the join
-    needs, so each side moves once. With one ratings row per id, the join
-    cannot multiply rows, and a hot title id on the titles side is left to
-    adaptive execution's skew-join splitting. Pair counts and rating sums per
+    map-side phase). With one ratings row per id the join cannot multiply
+    rows, and a hot title id on the titles side is split by adaptive
+    execution (see ``_per_title_side``). Pair counts and rating sums per
     ``key`` then follow by summing the per-id figures.
     """
     r = ratings.where(F.col("tconst").isNotNull()).groupBy("tconst").agg(
         F.count(F.lit(1)).alias("_nr"), F.sum("averageRating").alias("_sr")
     )
-    pairs = titles.select("tconst", key).join(r, "tconst")
+    pairs = titles.select("tconst", key).join(_per_title_side(r), "tconst")
     grouped = pairs.groupBy(key).agg(F.sum("_nr").alias("n_rated"), F.sum("_sr").alias("_sum"))
     return grouped.select(key, "n_rated", (F.col("_sum") / F.col("n_rated")).alias("avg_rating"))
 
@@ -151,7 +162,7 @@ def top_rated_per_genres(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     best = ratings.where(F.col("tconst").isNotNull()).groupBy("tconst").agg(
         F.max(F.struct(*[F.col(c) for c in RATING_VALUES])).alias("_b")
     ).select("tconst", *[F.col(f"_b.{c}").alias(c) for c in RATING_VALUES])
-    pairs = titles.select("genres", "tconst", "primaryTitle").join(best, "tconst")
+    pairs = titles.select("genres", "tconst", "primaryTitle").join(_per_title_side(best), "tconst")
     order = [
         F.col("averageRating").desc_nulls_last(),
         F.col("numVotes").desc_nulls_last(),

@@ -21,8 +21,12 @@ def test_bucketed_tables_join_without_exchange(spark, sf001, tmp_path):
         joined = rq.join_ratings(bt, br)
         assert "Exchange" not in _plan(joined)
         by_year = rq.avg_rating_by_year(bt, br)
-        assert "SortMergeJoin" in _plan(by_year)
-        assert _plan(by_year).count("Exchange") == 1  # only the final, small group-by
+        plan = _plan(by_year)
+        assert "SortMergeJoin" in plan
+        # the bucketed titles are not moved: one exchange brings the small,
+        # checkpointed per-title ratings to the buckets, one is the final group-by
+        assert plan.count("Exchange") == 2
+        assert plan.count("Exchange hashpartitioning(tconst") == 1
         assert_same_rows([tuple(r) for r in joined.collect()], [tuple(r) for r in rq.join_ratings(titles, ratings).collect()])
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
