@@ -36,3 +36,15 @@ def test_utc_date_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc.d == dt.date(2026, 1, 1)
     assert tokyo.d == dt.date(2026, 1, 1)
+
+
+def test_broadcast_limit_follows_session_setting(spark):
+    from marquee.operators.join import session_broadcast_limit
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for text, want in [("10485760", 10485760), ("10MB", 10 << 20), ("64m", 64 << 20), ("2g", 2 << 30), ("-1", 0)]:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", text)
+            assert session_broadcast_limit(spark) == want, text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
