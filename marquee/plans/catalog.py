@@ -20,7 +20,7 @@ from marquee.operators.aggregate import (
 )
 from marquee.operators.join import attach_group_aggregates
 from marquee.operators.profile import numeric_summary, table_profile
-from marquee.operators.topk import first_per_group, top_k
+from marquee.operators.topk import top_k, top_value_per_group
 from marquee.sources import catalog
 
 TOP_N = 10
@@ -342,19 +342,15 @@ WHERE startYear IS NOT NULL AND runtimeMinutes IS NOT NULL AND isAdult IS NOT NU
 # --- one winner per group ---------------------------------------------------------
 
 
-def _longest_order() -> list:
-    """Longest runtime first (NULL last), then tconst and title ascending."""
-    return [
-        F.col("runtimeMinutes").desc_nulls_last(),
-        F.col("tconst").asc_nulls_first(),
-        F.col("primaryTitle").asc_nulls_first(),
-    ]
+def _tie_order() -> list:
+    """Ties on runtime go to the smaller tconst, then title (NULL first)."""
+    return [F.col("tconst").asc_nulls_first(), F.col("primaryTitle").asc_nulls_first()]
 
 
 def longest_per_genres(titles: DataFrame, n: int = TOP_N) -> DataFrame:
     """Each genres string's longest title, then the n longest of those winners."""
-    winners = first_per_group(
-        titles.select("genres", "tconst", "primaryTitle", "runtimeMinutes"), ["genres"], _longest_order()
+    winners = top_value_per_group(
+        titles.select("genres", "tconst", "primaryTitle", "runtimeMinutes"), ["genres"], "runtimeMinutes", _tie_order()
     )
     order = [F.col("runtimeMinutes").desc_nulls_last(), F.col("genres").asc_nulls_first()]
     return top_k(winners, order, n).select("genres", "primaryTitle", "runtimeMinutes")
@@ -376,8 +372,11 @@ WHERE rn = 1 ORDER BY runtimeMinutes DESC NULLS LAST, genres ASC NULLS FIRST LIM
 
 def longest_per_title_type(titles: DataFrame) -> DataFrame:
     """Each title type's longest title."""
-    return first_per_group(
-        titles.select("titleType", "tconst", "primaryTitle", "runtimeMinutes"), ["titleType"], _longest_order()
+    return top_value_per_group(
+        titles.select("titleType", "tconst", "primaryTitle", "runtimeMinutes"),
+        ["titleType"],
+        "runtimeMinutes",
+        _tie_order(),
     )
 
 

@@ -205,3 +205,22 @@ def test_feed_streams_match_brute_force_in_any_order(spark, tmp_path_factory, ra
         n, titles, avg = daily[day]
         assert (n, titles) == (len(rs), len({r[1] for r in rs}))
         assert abs(avg - sum(r[2] for r in rs) / len(rs)) < 1e-9
+
+
+@SETTINGS
+@given(rows=rows_kvn, broadcast=st.booleans())
+def test_top_value_per_group_equals_window_winner(spark, rows, broadcast):
+    from marquee.operators.topk import top_value_per_group
+
+    df = spark.createDataFrame(rows, "k string, v int, n string")
+    ties = [F.col("n").asc_nulls_first()]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if not broadcast:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = sorted((tuple(r) for r in top_value_per_group(df, ["k"], "v", ties).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    order = [F.col("v").desc_nulls_last(), *ties]
+    expected = sorted((tuple(r) for r in first_per_group(df, ["k"], order).collect()), key=repr)
+    assert got == expected
