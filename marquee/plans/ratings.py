@@ -281,6 +281,21 @@ def ratings_merge(ratings: DataFrame, updates: DataFrame) -> DataFrame:
     return upsert(ratings.select("tconst", *RATING_VALUES), winners, "tconst", list(RATING_VALUES))
 
 
+def rewrite_ratings(spark: SparkSession, ratings_path: str, updates: DataFrame, out_path: str) -> DataFrame:
+    """Write the merged ratings table to ``out_path`` and return it as written.
+
+    The merge reads the current table at ``ratings_path``, so the new version
+    goes to a different, new folder (nothing is replaced); the caller then
+    points readers at it. Merging the same updates into the new version
+    again yields the same rows.
+    """
+    if out_path.rstrip("/") == ratings_path.rstrip("/"):
+        raise ValueError("write the merged table to a new folder, not over the table being read")
+    current = spark.read.parquet(ratings_path)
+    ratings_merge(current, updates).write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def ratings_merge_job(spark: SparkSession, root: str) -> DataFrame:
     return ratings_merge(catalog.ratings(spark, root), catalog.rating_updates(spark, root))
 
