@@ -224,3 +224,40 @@ def test_top_value_per_group_equals_window_winner(spark, rows, broadcast):
     order = [F.col("v").desc_nulls_last(), *ties]
     expected = sorted((tuple(r) for r in first_per_group(df, ["k"], order).collect()), key=repr)
     assert got == expected
+
+
+raw_lines = st.lists(
+    st.one_of(
+        st.just(""),
+        st.lists(st.sampled_from(["", "\\N", "7", "-12", "92.5", " 3", "no", "x\"y", "2147483648"]), min_size=1, max_size=11).map("\t".join),
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+@SETTINGS
+@given(files=st.lists(raw_lines, min_size=1, max_size=3))
+def test_validation_counts_match_brute_force(spark, files):
+    from marquee.schema import TITLE_HEADER
+    from marquee.sources.lines import validate_lines
+    from tests import tsv_rules
+
+    rows = []
+    for i, lines in enumerate(files):
+        content = ([TITLE_HEADER] if i % 2 == 0 else []) + lines
+        rows += [(f"f{i}", n + 1, line) for n, line in enumerate(content)]
+    df = spark.createDataFrame(rows, "source_file string, line_no int, line string")
+    got = {r.source_file: tuple(r)[1:] for r in validate_lines(df).collect()}
+    for name in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == name]
+        data = [line for _, no, line in mine if no != 1 and line != ""]
+        first = [line for _, no, line in mine if no == 1][0]
+        expected = (
+            len(mine),
+            sum(1 for _, _, line in mine if line == ""),
+            len(data),
+            sum(1 for line in data if tsv_rules.malformed(line)),
+            first == TITLE_HEADER,
+        )
+        assert got[name] == expected
