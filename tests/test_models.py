@@ -85,3 +85,20 @@ def test_held_out_accuracy_of_forest(spark, sf001):
     acc = ml.accuracy(ml.predict_forest(model, held)).first().accuracy
     majority = held.groupBy("isAdult").count().orderBy("count", ascending=False).first()["count"] / held.count()
     assert acc >= majority - 0.02
+
+
+def test_lazy_metrics_equal_mllib_evaluators(spark, sf001):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+
+    from marquee.operators import ml
+
+    train = mq.training_rows(catalog.titles(spark, sf001))
+    scored = ml.fit_line(train).transform(train)
+    mine = ml.regression_metrics(scored).first()
+    ev = RegressionEvaluator(labelCol="runtimeMinutes", predictionCol="prediction")
+    assert mine.rmse == pytest.approx(ev.evaluate(scored, {ev.metricName: "rmse"}), rel=1e-9)
+    assert mine.r2 == pytest.approx(ev.evaluate(scored, {ev.metricName: "r2"}), rel=1e-9)
+    predicted = ml.predict_forest(ml.fit_forest(train), train)
+    acc = ml.accuracy(predicted).first().accuracy
+    cev = MulticlassClassificationEvaluator(labelCol="isAdult", predictionCol="prediction", metricName="accuracy")
+    assert acc == pytest.approx(cev.evaluate(predicted.withColumn("isAdult", predicted["isAdult"].cast("double"))), rel=1e-12)
