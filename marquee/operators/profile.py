@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 SUMMARY_NAMES = ("count", "mean", "stddev", "min", "max")
 
 
-def table_profile(df: DataFrame) -> DataFrame:
+def table_profile(df: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """One row per column: ordinal, column_name, data_type, n_columns, n_rows.
 
     The column list comes from the schema (metadata, not data); the row count
-    is one aggregate over the table.
+    is one aggregate over the table, or is taken from ``counted``, a one-row
+    table with an ``n_rows`` column computed elsewhere.
     """
     fields = df.schema.fields
     entries = F.array(
@@ -27,7 +28,8 @@ def table_profile(df: DataFrame) -> DataFrame:
             for i, f in enumerate(fields)
         ]
     )
-    counted = df.agg(F.count(F.lit(1)).alias("n_rows"))
+    if counted is None:
+        counted = df.agg(F.count(F.lit(1)).alias("n_rows"))
     return counted.select(F.inline(entries), F.lit(len(fields)).alias("n_columns"), "n_rows").select(
         "ordinal", "column_name", "data_type", "n_columns", "n_rows"
     )

@@ -13,12 +13,18 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marquee.operators.join import bounded_broadcast, materialize
+from marquee.operators.profile import SUMMARY_NAMES, table_profile
+from marquee.operators.topk import top_k
 from marquee.plans import catalog as cq
 from marquee.plans import ratings as rq
 from marquee.sources.csv_export import write_csv
 from marquee.sources.tsv import read_title_tsv
 
+NUMERIC = ("startYear", "runtimeMinutes", "isAdult")
+
 
 @dataclass
 class TitleReport:
@@ -26,21 +32,84 @@ class TitleReport:
     results: dict[str, DataFrame]
 
 
+def report_summary(titles: DataFrame) -> DataFrame:
+    """One scan, three groupings: the whole table, each genres string, each year.
+
+    A grouping-sets aggregate (set 0 = whole table, 1 = genres, 2 = startYear)
+    computes the row count, the numeric summary, the short-title count,
+    counts and mean runtimes in one pass with a map-side phase; the result
+    has one row per genres string and year plus one, so it is materialized
+    once and every summary result reads it.
+    """
+    runtime = F.col("runtimeMinutes")
+    aggs = [
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(runtime).alias("avg_runtime"),
+        F.count(F.when(runtime < cq.SHORT_RUNTIME, 1)).alias("short_count"),
+    ]
+    for c in NUMERIC:
+        v = F.col(c)
+        aggs += [
+            F.count(v).cast("double").alias(f"{c}__count"),
+            F.avg(v).cast("double").alias(f"{c}__mean"),
+            F.stddev_samp(v).cast("double").alias(f"{c}__stddev"),
+            F.min(v).cast("double").alias(f"{c}__min"),
+            F.max(v).cast("double").alias(f"{c}__max"),
+        ]
+    grouped = titles.groupingSets([[], ["genres"], ["startYear"]], "genres", "startYear").agg(
+        *aggs, F.grouping_id().alias("_gid")
+    )
+    # grouping_id has one bit per grouping column (genres, startYear), set when it is rolled up
+    kind = F.when(F.col("_gid") == 3, 0).when(F.col("_gid") == 1, 1).otherwise(2)
+    return materialize(grouped.withColumn("grouping", kind).drop("_gid"))
+
+
 def report_queries(titles: DataFrame, ratings: DataFrame) -> dict[str, DataFrame]:
-    """Profile and catalog query results over one titles table, by name."""
+    """Profile and catalog query results over one titles table, by name.
+
+    The six results that are aggregates of the whole table, of genres strings
+    or of years come from one grouping-sets pass (``report_summary``); the
+    genres means it holds are also what ``genres_avg_window`` joins back.
+    Each result equals its stand-alone query.
+    """
+    summary = report_summary(titles)
+    whole = summary.where(F.col("grouping") == 0)
+    by_genres = summary.where(F.col("grouping") == 1)
+    by_year = summary.where(F.col("grouping") == 2)
+
+    info = table_profile(titles, counted=whole.select("n_rows"))
+    stats = whole.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(s).alias("summary"), *[F.col(f"{c}__{s}").alias(c) for c in NUMERIC])
+                    for s in SUMMARY_NAMES
+                ]
+            )
+        )
+    )
+    genre_counts = by_genres.select("genres", F.col("n_rows").alias("count"))
+    genre_means = by_genres.select("genres", F.col("avg_runtime").alias("avg_length"))
+    means_side = bounded_broadcast(by_genres.select(F.col("genres").alias("_g"), F.col("avg_runtime").alias("avg_len_genre")))
+    rows = titles.select("genres", "primaryTitle", "runtimeMinutes")
+    with_means = rows.join(means_side, rows["genres"].eqNullSafe(means_side["_g"]), "left").drop("_g")
     return {
-        "dataset_info": cq.dataset_info(titles),
-        "numeric_stats": cq.numeric_stats(titles),
-        "count_by_genres": cq.count_by_genres(titles),
-        "count_by_year": cq.count_by_year(titles),
+        "dataset_info": info,
+        "numeric_stats": stats,
+        "count_by_genres": top_k(genre_counts, [F.col("count").desc(), F.col("genres").asc_nulls_first()], cq.TOP_N),
+        "count_by_year": top_k(
+            by_year.select("startYear", F.col("n_rows").alias("count")), [F.col("startYear").desc_nulls_last()], cq.TOP_N
+        ),
         "longest_titles": cq.longest_titles(titles),
         "adult_titles": cq.adult_titles(titles),
-        "short_title_count": cq.short_title_count(titles),
-        "avg_runtime_by_genres": cq.avg_runtime_by_genres(titles),
+        "short_title_count": whole.select("short_count"),
+        "avg_runtime_by_genres": top_k(
+            genre_means, [F.col("avg_length").desc_nulls_last(), F.col("genres").asc_nulls_first()], cq.TOP_N
+        ),
         "join_ratings": rq.join_ratings(titles, ratings),
         "high_rated_titles": rq.high_rated_titles(titles, ratings),
         "longest_per_genres": cq.longest_per_genres(titles),
-        "genres_avg_window": cq.genres_avg_window(titles),
+        "genres_avg_window": with_means,
     }
 
 
