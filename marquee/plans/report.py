@@ -90,7 +90,11 @@ def report_queries(titles: DataFrame, ratings: DataFrame) -> dict[str, DataFrame
     )
     genre_counts = by_genres.select("genres", F.col("n_rows").alias("count"))
     genre_means = by_genres.select("genres", F.col("avg_runtime").alias("avg_length"))
-    means_side = bounded_broadcast(by_genres.select(F.col("genres").alias("_g"), F.col("avg_runtime").alias("avg_len_genre")))
+    # the summary is already materialized, so the size check only counts it
+    means_side = bounded_broadcast(
+        by_genres.select(F.col("genres").alias("_g"), F.col("avg_runtime").alias("avg_len_genre")),
+        materialize_first=False,
+    )
     rows = titles.select("genres", "primaryTitle", "runtimeMinutes")
     with_means = rows.join(means_side, rows["genres"].eqNullSafe(means_side["_g"]), "left").drop("_g")
     return {
