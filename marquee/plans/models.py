@@ -148,11 +148,12 @@ def classification_accuracy_job(spark: SparkSession, root: str) -> DataFrame:
 def title_models(titles: DataFrame, params: ml.ForestParams = ml.ForestParams()) -> DataFrame:
     """The training job: fit both models and report one row of training metrics.
 
-    Columns: n_train, slope, intercept, rmse, r2, accuracy. The narrow
-    training rows are persisted (memory and disk, recomputable from lineage)
+    Columns: n_train, slope, intercept, rmse, r2, accuracy. The training rows,
+    narrowed to the feature vector and the two labels (the title id is not
+    needed here), are persisted (memory and disk, recomputable from lineage)
     for the passes of both fits and their scoring, then released.
     """
-    train = training_rows(titles).persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_rows(titles).drop("tconst").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train = train.count()
         if n_train == 0:
