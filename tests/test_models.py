@@ -102,3 +102,10 @@ def test_lazy_metrics_equal_mllib_evaluators(spark, sf001):
     acc = ml.accuracy(predicted).first().accuracy
     cev = MulticlassClassificationEvaluator(labelCol="isAdult", predictionCol="prediction", metricName="accuracy")
     assert acc == pytest.approx(cev.evaluate(predicted.withColumn("isAdult", predicted["isAdult"].cast("double"))), rel=1e-12)
+
+
+def test_single_class_training_rows(spark):
+    titles = _titles(spark, [(0, 1990 + i % 20, 90 + i) for i in range(60)])
+    report = mq.title_models(titles).first()
+    assert report.n_train == 60
+    assert report.accuracy == 1.0
