@@ -1,4 +1,4 @@
-"""Column helpers at their boundaries."""
+"""Column helpers at their boundaries; the inputs are made up for the test."""
 
 from __future__ import annotations
 

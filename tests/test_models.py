@@ -1,4 +1,7 @@
-"""Models: least squares against closed-form SQL aggregates, forest against its bound."""
+"""Models: least squares against closed-form SQL aggregates, forest against its bound.
+
+The small title tables built here are made up for the test.
+"""
 
 from __future__ import annotations
 
