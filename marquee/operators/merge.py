@@ -59,10 +59,11 @@ def upsert(
     split), plus an anti join of the changes against the target's distinct
     keys, where a hot key collapses to one row per partition before it moves.
     Both joins read ``changes``, so it is materialized once (a checkpoint in
-    the session's checkpoint folder) rather than computed twice; when its
+    the session's checkpoint folder) rather than computed twice. When its
     estimated size is at most ``max_broadcast_bytes`` (default: the session's
-    broadcast threshold) it is broadcast into the left join, which then does
-    not shuffle the target at all.
+    broadcast threshold) no target data moves at all: the changes are
+    broadcast into the left join, and the changed keys already present in
+    the target are found by probing a broadcast of the change keys.
     """
     changes = materialize(changes)
     c = changes.select(
@@ -70,7 +71,8 @@ def upsert(
         *[F.col(v).alias(f"_c_{v}") for v in values],
     )
     limit = session_broadcast_limit(target.sparkSession) if max_broadcast_bytes is None else max_broadcast_bytes
-    if limit > 0 and estimated_bytes(c, changes.count()) <= limit:
+    small = limit > 0 and estimated_bytes(c, changes.count()) <= limit
+    if small:
         c = F.broadcast(c)
     hit = F.col("_ck").isNotNull()
     matched = target.join(c, on=target[key] == c["_ck"], how="left")
@@ -80,8 +82,15 @@ def upsert(
             for name in target.columns
         ]
     )
-    target_keys = target.select(F.col(key).alias("_tk")).where(F.col("_tk").isNotNull()).distinct()
-    added = changes.join(target_keys, on=changes[key] == target_keys["_tk"], how="left_anti")
+    target_keys = target.select(F.col(key).alias("_tk")).where(F.col("_tk").isNotNull())
+    if small:
+        # only the changed keys matter: find those present in the target by
+        # probing a broadcast of the change keys, so no target key moves
+        change_keys = F.broadcast(changes.select(F.col(key).alias("_ck2")).where(F.col("_ck2").isNotNull()))
+        present = target_keys.join(change_keys, target_keys["_tk"] == change_keys["_ck2"], "left_semi").distinct()
+        added = changes.join(F.broadcast(present), changes[key] == present["_tk"], "left_anti")
+    else:
+        added = changes.join(target_keys.distinct(), changes[key] == F.col("_tk"), "left_anti")
     padded = [
         F.col(n) if n in changes.columns else F.lit(None).cast(target.schema[n].dataType).alias(n)
         for n in target.columns
