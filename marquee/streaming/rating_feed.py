@@ -84,9 +84,13 @@ def start_per_day(result: DataFrame, log_path: str, checkpoint: str, available_n
     return start_changelog(result, log_path, checkpoint, output_mode="update", available_now=available_now)
 
 
-def read_per_day(spark: SparkSession, log_path: str) -> DataFrame:
-    """Daily table: day, n_updates, n_titles, avg_rating."""
-    cur = read_latest(spark, log_path, ["day_start", "tconst"], ["n", "rating_sum"])
+def read_per_day(spark: SparkSession, log_path: str, snapshot: str | None = None) -> DataFrame:
+    """Daily table: day, n_updates, n_titles, avg_rating.
+
+    ``snapshot`` (from ``changelog.snapshot_changelog`` with keys day_start and
+    tconst) skips the batches it covers.
+    """
+    cur = read_latest(spark, log_path, ["day_start", "tconst"], ["n", "rating_sum"], snapshot=snapshot)
     daily = cur.groupBy("day_start").agg(
         F.sum("n").alias("n_updates"), F.count(F.lit(1)).alias("n_titles"), F.sum("rating_sum").alias("_s")
     )

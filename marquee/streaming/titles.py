@@ -69,6 +69,11 @@ def start_group_counts(result: DataFrame, log_path: str, checkpoint: str, availa
     return start_changelog(result, log_path, checkpoint, output_mode="update", available_now=available_now)
 
 
-def read_group_table(spark: SparkSession, log_path: str, key: str, values: list[str]) -> DataFrame:
-    """The current per-group table kept by ``start_group_counts``."""
-    return read_latest(spark, log_path, [key], values)
+def read_group_table(
+    spark: SparkSession, log_path: str, key: str, values: list[str], snapshot: str | None = None
+) -> DataFrame:
+    """The current per-group table kept by ``start_group_counts``.
+
+    ``snapshot`` (from ``changelog.snapshot_changelog``) skips the batches it covers.
+    """
+    return read_latest(spark, log_path, [key], values, snapshot=snapshot)

@@ -157,3 +157,23 @@ def test_bounded_state_mode_on_an_ordered_feed(spark, tmp_path):
         rating_feed.start_per_day(p, log, ck2).awaitTermination()
     assert_same_rows(_rows(rating_feed.read_dedup(spark, out)), sorted(set(UPDATES)))
     assert [r.n_updates for r in rating_feed.read_per_day(spark, log).orderBy("day").collect()] == [3, 3, 1]
+
+
+def test_snapshot_lets_reads_skip_covered_batches(spark, tmp_path):
+    from marquee.streaming.changelog import read_latest, snapshot_changelog
+
+    watched, ckpt, log = str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "log")
+    phases = _phased(spark, TITLES, TITLE_SCHEMA, watched, 3)
+    next(phases)
+    ts.start_group_counts(ts.count_by_stream(ts.titles_stream(spark, watched, 1), "genres"), log, ckpt).awaitTermination()
+    snap = snapshot_changelog(spark, log, ["genres"], ["count"], str(tmp_path / "snap1"))
+    assert snap.count() > 0
+    for _ in phases:
+        ts.start_group_counts(ts.count_by_stream(ts.titles_stream(spark, watched, 1), "genres"), log, ckpt).awaitTermination()
+    batch = cq.count_by(spark.createDataFrame(TITLES, TITLE_SCHEMA), "genres")
+    full = read_latest(spark, log, ["genres"], ["count"])
+    from_snap = read_latest(spark, log, ["genres"], ["count"], snapshot=str(tmp_path / "snap1"))
+    assert_same_rows(_rows(full), _rows(batch))
+    assert_same_rows(_rows(from_snap), _rows(batch))
+    snap2 = snapshot_changelog(spark, log, ["genres"], ["count"], str(tmp_path / "snap2"), snapshot=str(tmp_path / "snap1"))
+    assert_same_rows(_rows(snap2.drop("batch_id")), _rows(batch))
