@@ -117,7 +117,38 @@ def start_upsert(stream: DataFrame, log_path: str, checkpoint: str, available_no
     return w.start()
 
 
-def read_upserted_ratings(spark: SparkSession, ratings: DataFrame, log_path: str) -> DataFrame:
-    """The ratings table with every recorded winner merged in."""
-    log = spark.read.parquet(log_path).drop("batch_id")
-    return ratings_merge(ratings, log)
+_UPDATE_COLUMNS = ["update_id", "tconst", "averageRating", "numVotes", "updated_at"]
+
+
+def _winners_log(spark: SparkSession, log_path: str, snapshot: str | None) -> DataFrame:
+    """Recorded winners with their batch ids, after ``snapshot`` if given."""
+    log = spark.read.parquet(log_path).select(*_UPDATE_COLUMNS, "batch_id")
+    if snapshot is None:
+        return log
+    snap = spark.read.parquet(snapshot).select(*_UPDATE_COLUMNS, "batch_id")
+    through = snap.agg(F.max("batch_id")).first()[0]
+    if through is not None:
+        log = log.where(F.col("batch_id") > F.lit(through))
+    return log.unionByName(snap)
+
+
+def snapshot_upserts(spark: SparkSession, log_path: str, out: str, snapshot: str | None = None) -> DataFrame:
+    """Write each title's winning update so far, with the last batch id covered, to a new folder.
+
+    Reads given it as ``snapshot`` skip every batch it covers; nothing is removed.
+    """
+    rows = _winners_log(spark, log_path, snapshot)
+    through = rows.agg(F.max("batch_id")).first()[0]
+    winners = latest_updates(rows.drop("batch_id")).select(*_UPDATE_COLUMNS)
+    winners.withColumn("batch_id", F.lit(through).cast("int")).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def read_upserted_ratings(
+    spark: SparkSession, ratings: DataFrame, log_path: str, snapshot: str | None = None
+) -> DataFrame:
+    """The ratings table with every recorded winner merged in.
+
+    ``snapshot`` (from ``snapshot_upserts``) stands in for the batches it covers.
+    """
+    return ratings_merge(ratings, _winners_log(spark, log_path, snapshot).drop("batch_id"))

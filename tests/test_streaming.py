@@ -177,3 +177,20 @@ def test_snapshot_lets_reads_skip_covered_batches(spark, tmp_path):
     assert_same_rows(_rows(from_snap), _rows(batch))
     snap2 = snapshot_changelog(spark, log, ["genres"], ["count"], str(tmp_path / "snap2"), snapshot=str(tmp_path / "snap1"))
     assert_same_rows(_rows(snap2.drop("batch_id")), _rows(batch))
+
+
+def test_upsert_snapshot_equals_full_log(spark, tmp_path):
+    watched, log, ckpt = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "ckpt")
+    ratings = spark.createDataFrame([("a", 1.0, 1), ("z", 2.0, 2), (None, 3.0, 3)], RATINGS_SCHEMA)
+    phases = _phased(spark, UPDATES, RATING_UPDATES_SCHEMA, watched, 3)
+    next(phases)
+    rating_feed.start_upsert(rating_feed.updates_stream(spark, watched, 1), log, ckpt).awaitTermination()
+    snap = str(tmp_path / "snap")
+    rating_feed.snapshot_upserts(spark, log, snap)
+    for _ in phases:
+        rating_feed.start_upsert(rating_feed.updates_stream(spark, watched, 1), log, ckpt).awaitTermination()
+    full = rating_feed.read_upserted_ratings(spark, ratings, log)
+    from_snap = rating_feed.read_upserted_ratings(spark, ratings, log, snapshot=snap)
+    batch = rq.ratings_merge(ratings, spark.createDataFrame(UPDATES, RATING_UPDATES_SCHEMA))
+    assert_same_rows(_rows(full), _rows(batch))
+    assert_same_rows(_rows(from_snap), _rows(batch))
