@@ -18,8 +18,13 @@ def test_top_k_is_take_ordered(spark, sf0001):
 
 def test_one_winner_per_group_limits_before_the_shuffle(spark, sf0001):
     plan = _plan(cq.longest_per_genres_job(spark, sf0001))
+    # hash-first: only rows holding their group's longest runtime reach the window
+    assert "LeftSemi" in plan
     assert "WindowGroupLimit" in plan
     assert "Partial" in plan
+    titles = catalog.titles(spark, sf0001)
+    ratings = catalog.ratings(spark, sf0001)
+    assert "WindowGroupLimit" in _plan(rq.top_rated_per_genres(titles, ratings))
 
 
 def test_filters_reach_the_scan_and_columns_are_pruned(spark, sf0001):
