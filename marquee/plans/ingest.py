@@ -53,6 +53,11 @@ def title_tsv_validate(lines: DataFrame) -> DataFrame:
     return validate_lines(lines)
 
 
+def validate_title_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The same per-file check, reading the TSV files themselves."""
+    return validate_lines(numbered_lines(spark, path))
+
+
 def title_tsv_validate_job(spark: SparkSession, root: str) -> DataFrame:
     return title_tsv_validate(catalog.title_lines(spark, root))
 

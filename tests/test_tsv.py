@@ -100,8 +100,10 @@ def test_quarantine_splits_every_data_line_exactly_once(spark, files):
 
 
 def test_validate_counts_per_file(spark, files):
+    from marquee.plans.ingest import validate_title_files
+
     folder, content = files
-    got = {r.source_file: tuple(r)[1:] for r in validate_lines(numbered_lines(spark, folder)).collect()}
+    got = {r.source_file: tuple(r)[1:] for r in validate_title_files(spark, folder).collect()}
     for name, lines in content.items():
         data = [line for n, _, line in tsv_rules.data_lines({name: lines})]
         expected = (
