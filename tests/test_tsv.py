@@ -11,7 +11,7 @@ import os
 import pytest
 
 from marquee.schema import TITLE_HEADER
-from marquee.sources.lines import numbered_lines, quarantine_title_files, validate_lines
+from marquee.sources.lines import numbered_lines, quarantine_title_files
 from marquee.sources.tsv import read_title_tsv
 from tests import tsv_rules
 
