@@ -126,3 +126,21 @@ def test_quarantine_job_writes_both_tables(spark, files, tmp_path):
     assert _bag(bad.collect()) == _bag((n, no, line) for n, no, line in data if tsv_rules.malformed(line))
     loaded = ingest_title_files(spark, folder, str(tmp_path / "loaded"))
     assert _bag(loaded.collect()) == _bag(tsv_rules.parse_default(line) for _, _, line in data)
+
+
+def test_compressed_files_number_and_parse_like_plain_ones(spark, files, tmp_path):
+    import gzip
+
+    folder, content = files
+    gz = tmp_path / "gz"
+    gz.mkdir()
+    for name, lines in content.items():
+        with gzip.open(gz / f"{name}.gz", "wt", encoding="utf-8") as f:
+            f.write("\n".join(lines))
+    plain = sorted((r.source_file, r.line_no, r.line) for r in numbered_lines(spark, folder).collect())
+    packed = sorted((r.source_file.removesuffix(".gz"), r.line_no, r.line) for r in numbered_lines(spark, str(gz)).collect())
+    assert packed == plain
+    assert _bag(read_title_tsv(spark, str(gz)).collect()) == _bag(read_title_tsv(spark, folder).collect())
+    _, bad = quarantine_title_files(spark, str(gz))
+    _, bad_plain = quarantine_title_files(spark, folder)
+    assert bad.count() == bad_plain.count()
