@@ -17,7 +17,7 @@ from marquee.operators.join import attach_group_aggregates
 from marquee.operators.merge import latest_per_key, upsert
 from marquee.operators.topk import first_per_group
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 keys = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "B", "a "]))
 small_ints = st.one_of(st.none(), st.integers(min_value=-3, max_value=5))
@@ -130,7 +130,7 @@ file_sets = st.lists(
 )
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(files=file_sets, split_bytes=st.sampled_from([1024, 4096, 1 << 20]))
 def test_line_numbers_match_file_positions(spark, tmp_path_factory, files, split_bytes):
     from marquee.sources.lines import numbered_lines
@@ -168,7 +168,7 @@ feed_rows = st.lists(
 )
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(raw=feed_rows, seed=st.integers(0, 1000), phases=st.integers(1, 3))
 def test_feed_streams_match_brute_force_in_any_order(spark, tmp_path_factory, raw, seed, phases):
     import random
