@@ -8,7 +8,8 @@ Run with spark-submit (or python with pyspark installed)::
 
 The session comes from spark-submit's configuration. Each named result is
 written as Parquet under ``--results/<name>``, a few at a time
-(``--parallel``); the parsed titles are exported as CSV under ``--export``.
+(``--parallel``), and ``--show N`` also prints the first N rows of each; the
+parsed titles are exported as CSV under ``--export``.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--results", required=True, help="folder for one Parquet table per result")
     r.add_argument("--single-file", action="store_true", help="export as one CSV file")
     r.add_argument("--parallel", type=int, default=4, help="results written concurrently")
+    r.add_argument("--show", type=int, default=0, metavar="N", help="also print the first N rows of each result")
     return p
 
 
@@ -51,6 +53,10 @@ def main(argv: list[str] | None = None) -> int:
     # the cluster busy instead of running them one after another
     with ThreadPoolExecutor(max_workers=max(1, args.parallel)) as pool:
         list(pool.map(write, report.results.items()))
+    if args.show > 0:
+        for name in report.results:
+            print(f"== {name}")
+            spark.read.parquet(f"{base}/{name}").show(args.show, truncate=False)
     return 0
 
 

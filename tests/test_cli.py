@@ -8,7 +8,7 @@ from marquee import cli
 from marquee.schema import RATINGS_SCHEMA, TITLE_HEADER
 
 
-def test_report_command(spark, tmp_path):
+def test_report_command(spark, tmp_path, capsys):
     src = tmp_path / "in"
     src.mkdir()
     (src / "a.tsv").write_text(
@@ -19,10 +19,11 @@ def test_report_command(spark, tmp_path):
     results = str(tmp_path / "results")
     code = cli.main(
         ["report", "--input", str(src), "--ratings", ratings, "--export", str(tmp_path / "csv"),
-         "--work", str(tmp_path / "work"), "--results", results, "--single-file"]
+         "--work", str(tmp_path / "work"), "--results", results, "--single-file", "--show", "2"]
     )
     assert code == 0
     assert sorted(os.listdir(results))[:3] == ["adult_titles", "avg_runtime_by_genres", "count_by_genres"]
     assert spark.read.parquet(f"{results}/short_title_count").first().short_count == 1
     assert [r.primaryTitle for r in spark.read.parquet(f"{results}/high_rated_titles").collect()] == ["One"]
     assert len([n for n in os.listdir(tmp_path / "csv") if n.endswith(".csv")]) == 1
+    assert "== count_by_genres" in capsys.readouterr().out
