@@ -8,4 +8,6 @@ jobs. Nothing here creates a session or collects a table to the driver; the
 caller supplies the ``SparkSession`` and the paths.
 """
 
-__all__ = ["schema"]
+__version__ = "0.1.0"
+
+__all__ = ["schema", "__version__"]
