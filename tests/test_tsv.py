@@ -144,3 +144,29 @@ def test_compressed_files_number_and_parse_like_plain_ones(spark, files, tmp_pat
     _, bad = quarantine_title_files(spark, str(gz))
     _, bad_plain = quarantine_title_files(spark, folder)
     assert bad.count() == bad_plain.count()
+
+
+def test_exact_reader_follows_the_rules_on_random_lines(spark, tmp_path):
+    """Random lines of quotes, tabs, markers and spaces, made up for the test."""
+    import random
+
+    from marquee.sources.lines import read_title_tsv_exact
+
+    rnd = random.Random(7)
+    tokens = ['"', "\t", "\\N", "a", " ", "1", "-", "9", ".", "\\", ",", "x y", '""', "\t\t", "'"]
+    lines = ["".join(rnd.choice(tokens) for _ in range(rnd.randint(1, 14))) for _ in range(2000)]
+    _write(str(tmp_path), {"r.tsv": [TITLE_HEADER, *lines, "", "   ", "\t\t\t"]})
+    data = [line for line in [*lines, "", "   ", "\t\t\t"] if line != ""]
+    for clean, parse in ((False, tsv_rules.parse_default), (True, tsv_rules.parse_clean)):
+        got = _bag(read_title_tsv_exact(spark, str(tmp_path), clean=clean).collect())
+        assert got == _bag(parse(line) for line in data)
+
+
+def test_exact_reader_equals_spark_reader_on_ordinary_damage(spark, files):
+    from marquee.sources.lines import read_title_tsv_exact
+
+    folder, _ = files
+    for clean in (False, True):
+        assert _bag(read_title_tsv_exact(spark, folder, clean=clean).collect()) == _bag(
+            read_title_tsv(spark, folder, clean=clean).collect()
+        )
