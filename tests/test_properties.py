@@ -261,3 +261,18 @@ def test_validation_counts_match_brute_force(spark, files):
             first == TITLE_HEADER,
         )
         assert got[name] == expected
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), small_ints, names), max_size=25))
+def test_duplicate_keys_match_brute_force(spark, rows):
+    from marquee.operators.aggregate import duplicate_keys
+
+    df = spark.createDataFrame(rows, "k string, v int, n string")
+    got = {r.k: (r.n_rows, r.n_distinct) for r in duplicate_keys(df, "k").collect()}
+    expected = {}
+    for k in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == k]
+        if len(mine) >= 2:
+            expected[k] = (len(mine), len(set(mine)))
+    assert got == expected
