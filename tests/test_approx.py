@@ -51,3 +51,21 @@ def test_hot_group_quartiles(spark, sf001):
     hot = titles.groupBy("genres").count().orderBy("count", ascending=False).first().genres
     row = [r for r in cq.runtime_quantiles_by_genres(titles).collect() if r.genres == hot][0]
     assert row.p25 <= row.p50 <= row.p75
+
+
+def test_distinct_sketch_on_groups_of_every_small_size(spark):
+    """Groups of 1 to 300 distinct ids (made up for the test), each id repeated."""
+    from pyspark.sql import functions as F
+
+    from marquee.operators.aggregate import approx_distinct_by
+
+    ids = spark.range(1, 301).withColumnRenamed("id", "size")
+    rows = ids.select("size", F.explode(F.sequence(F.lit(1), F.col("size"))).alias("i")).select(
+        F.col("size").cast("string").alias("g"), F.format_string("tt%08d", (F.col("i") * 7919) % 100003).alias("tconst")
+    )
+    rows = rows.union(rows)  # every id twice
+    got = approx_distinct_by(rows, "g", "tconst", "n_titles", "n_rows").collect()
+    for r in got:
+        exact = int(r.g)
+        assert r.n_rows == 2 * exact
+        assert abs(r.n_titles - exact) <= 0.05 * exact, (exact, r.n_titles)
