@@ -69,3 +69,32 @@ def test_distinct_sketch_on_groups_of_every_small_size(spark):
         exact = int(r.g)
         assert r.n_rows == 2 * exact
         assert abs(r.n_titles - exact) <= 0.05 * exact, (exact, r.n_titles)
+
+
+def test_quartile_sketch_rank_error_on_random_groups(spark):
+    """Random runtimes in groups of varied sizes, one holding a third of the rows (made up)."""
+    import random
+
+    from marquee.operators.aggregate import quantiles_by
+
+    rnd = random.Random(11)
+    rows = []
+    for g in range(40):
+        size = 20000 if g == 0 else rnd.randint(1, 800)
+        rows += [(f"g{g}", rnd.choice([None, rnd.randint(0, 400), rnd.randint(0, 60000)])) for _ in range(size)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = quantiles_by(df, "g", "v", (0.25, 0.5, 0.75), ("p25", "p50", "p75"), count_name="n").collect()
+    values = {}
+    for g, v in rows:
+        if v is not None:
+            values.setdefault(g, []).append(v)
+    for r in got:
+        vs = sorted(values.get(r.g, []))
+        assert r.n == len(vs)
+        for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            if not vs:
+                assert v is None
+                continue
+            n = len(vs)
+            assert v in vs
+            assert bisect.bisect_left(vs, v) < (q + 0.01) * n and bisect.bisect_right(vs, v) >= (q - 0.01) * n
