@@ -43,3 +43,10 @@ def test_parallel_write_keeps_every_row(spark, tmp_path):
     write_csv(df, target)
     assert len([n for n in os.listdir(target) if n.endswith(".csv")]) > 1
     assert read_titles_csv(spark, target).count() == len(ROWS) * 50
+
+
+def test_export_needs_a_target(spark):
+    import pytest
+
+    with pytest.raises(ValueError):
+        write_csv(spark.createDataFrame(ROWS, TITLE_SCHEMA), "")

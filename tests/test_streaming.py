@@ -194,3 +194,15 @@ def test_upsert_snapshot_equals_full_log(spark, tmp_path):
     batch = rq.ratings_merge(ratings, spark.createDataFrame(UPDATES, RATING_UPDATES_SCHEMA))
     assert_same_rows(_rows(full), _rows(batch))
     assert_same_rows(_rows(from_snap), _rows(batch))
+
+
+def test_clean_tsv_stream_equals_clean_batch_reading(spark, tmp_path):
+    watched, table, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(watched)
+    lines = [TITLE_HEADER, "tt1\tmovie\t\"Quoted\"\t\\N\t0\t2000\t\\N\t90\t\\N", "tt2\tshort\tPlain\tPlain\t\\N\t\\N\t\\N\t5\tDrama"]
+    with open(os.path.join(watched, "a.tsv"), "w") as f:
+        f.write("\n".join(lines))
+    ts.start_title_ingest(ts.title_tsv_stream(spark, watched, clean=True), table, ckpt).awaitTermination()
+    got = _rows(ts.read_ingested_titles(spark, table))
+    assert_same_rows(got, _rows(read_title_tsv(spark, watched, clean=True)))
+    assert ("tt1", "movie", '"Quoted"', None, 0, 2000, None, 90, None) in got
