@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.columns import utc_date
 from marquee.operators.aggregate import duplicate_keys
 from marquee.operators.join import bounded_broadcast
 from marquee.operators.merge import latest_per_key, upsert
@@ -189,6 +190,25 @@ WHERE rn = 1
 """
 
 
+def daily_update_counts(updates: DataFrame, limit_hours: int = 48) -> DataFrame:
+    """Batch form of the streamed daily counts, for backfills and checks.
+
+    Per UTC event day: updates that arrived at most ``limit_hours`` after
+    their event time, each update once (redeliveries are identical rows),
+    distinct titles among them and their mean rating.
+    """
+    cols = ["update_id", "tconst", "averageRating", "updated_at", "received_at"]
+    once = updates.select(*cols).distinct()
+    in_time = once.where(F.col("received_at") <= F.col("updated_at") + F.expr(f"INTERVAL {limit_hours} HOURS"))
+    per_title = in_time.groupBy(utc_date("updated_at").alias("day"), "tconst").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("averageRating").alias("_s")
+    )
+    daily = per_title.groupBy("day").agg(
+        F.sum("_n").alias("n_updates"), F.count(F.lit(1)).alias("n_titles"), F.sum("_s").alias("_sum")
+    )
+    return daily.select("day", "n_updates", "n_titles", (F.col("_sum") / F.col("n_updates")).alias("avg_rating"))
+
+
 # --- ratings quality ------------------------------------------------------------------
 
 

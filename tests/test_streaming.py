@@ -206,3 +206,17 @@ def test_clean_tsv_stream_equals_clean_batch_reading(spark, tmp_path):
     got = _rows(ts.read_ingested_titles(spark, table))
     assert_same_rows(got, _rows(read_title_tsv(spark, watched, clean=True)))
     assert ("tt1", "movie", '"Quoted"', None, 0, 2000, None, 90, None) in got
+
+
+def test_daily_counts_stream_equals_batch_on_the_feed(spark, sf001, tmp_path):
+    from marquee.sources import catalog
+
+    feed = catalog.rating_updates(spark, sf001)
+    watched, log, ckpt = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "ckpt")
+    parts = feed.randomSplit([1.0, 1.0, 1.0], seed=3)  # three deliveries, every row in one of them
+    for part in parts:
+        part.write.mode("append").parquet(watched)
+        s = rating_feed.per_day_partials(rating_feed.updates_stream(spark, watched))
+        rating_feed.start_per_day(s, log, ckpt).awaitTermination()
+    assert sum(p.count() for p in parts) == feed.count()
+    assert_same_rows(_rows(rating_feed.read_per_day(spark, log)), _rows(rq.daily_update_counts(feed)))
