@@ -209,6 +209,20 @@ def daily_update_counts(updates: DataFrame, limit_hours: int = 48) -> DataFrame:
     return daily.select("day", "n_updates", "n_titles", (F.col("_sum") / F.col("n_updates")).alias("avg_rating"))
 
 
+def daily_update_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return daily_update_counts(catalog.rating_updates(spark, root))
+
+
+# Day is the UTC calendar date of the event time, computed from epoch seconds.
+DAILY_UPDATE_COUNTS_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(epoch(updated_at) / 86400) AS INTEGER) AS day,
+       count(*) AS n_updates, count(DISTINCT tconst) AS n_titles, avg(averageRating) AS avg_rating
+FROM (SELECT DISTINCT * FROM rating_updates
+      WHERE epoch(received_at) - epoch(updated_at) <= 48 * 3600)
+GROUP BY 1
+"""
+
+
 # --- ratings quality ------------------------------------------------------------------
 
 

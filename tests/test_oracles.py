@@ -42,6 +42,7 @@ CASES = {
     "ratings_merge": (rq.ratings_merge_job, rq.RATINGS_MERGE_SQL),
     "orphan_ratings": (rq.orphan_ratings_job, rq.ORPHAN_RATINGS_SQL),
     "duplicate_rating_ids": (rq.duplicate_rating_ids_job, rq.DUPLICATE_RATING_IDS_SQL),
+    "daily_update_counts": (rq.daily_update_counts_job, rq.DAILY_UPDATE_COUNTS_SQL),
     "assemble_features": (mq.assemble_features_job, mq.ASSEMBLE_FEATURES_SQL),
     "linreg_fit": (mq.linreg_fit_job, mq.LINREG_FIT_SQL),
     "linreg_predict": (mq.linreg_predict_job, mq.LINREG_PREDICT_SQL),
