@@ -43,7 +43,9 @@ def read_title_tsv(
 
     ``recursive`` reads files in sub-folders too, without turning folder
     names into partition columns. ``mode`` other than PERMISSIVE drops or
-    rejects rows whose fields do not parse, instead of setting them NULL.
+    rejects rows whose fields do not parse, instead of setting them NULL; use
+    it with ``clean=True``, since otherwise every ``\\N`` in an integer
+    column counts as unparsable.
     """
     reader = spark.read.schema(TITLE_SCHEMA).options(**title_tsv_options(clean, mode))
     if recursive:

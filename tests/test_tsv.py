@@ -170,3 +170,15 @@ def test_exact_reader_equals_spark_reader_on_ordinary_damage(spark, files):
         assert _bag(read_title_tsv_exact(spark, folder, clean=clean).collect()) == _bag(
             read_title_tsv(spark, folder, clean=clean).collect()
         )
+
+
+def test_parse_modes_drop_or_reject_bad_rows(spark, tmp_path):
+    # made-up file: one good row and one with a decimal runtime
+    _write(str(tmp_path), {"m.tsv": [TITLE_HEADER, GOOD, "tt2\tmovie\tT\tT\t0\t2000\t\\N\t92.5\tDrama"]})
+    assert read_title_tsv(spark, str(tmp_path)).count() == 2
+    # with the default reading a \N in an integer column is itself unparsable,
+    # so the stricter modes go with the clean reading
+    kept = read_title_tsv(spark, str(tmp_path), clean=True, mode="DROPMALFORMED").collect()
+    assert [r.tconst for r in kept] == ["tt01"]
+    with pytest.raises(Exception):
+        read_title_tsv(spark, str(tmp_path), clean=True, mode="FAILFAST").collect()
