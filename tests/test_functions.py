@@ -48,3 +48,19 @@ def test_broadcast_limit_follows_session_setting(spark):
             assert session_broadcast_limit(spark) == want, text
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_table_profile_names_types_and_counts(spark):
+    from marquee.operators.profile import table_profile
+
+    df = spark.createDataFrame(
+        [(1, 2.5, "x", True, dt.date(2026, 1, 1), dt.datetime(2026, 1, 1, 5))] * 3,
+        "a bigint, b double, c string, d boolean, e date, f timestamp",
+    )
+    rows = [tuple(r) for r in table_profile(df).orderBy("ordinal").collect()]
+    assert rows == [
+        (1, "a", "bigint", 6, 3), (2, "b", "double", 6, 3), (3, "c", "string", 6, 3),
+        (4, "d", "boolean", 6, 3), (5, "e", "date", 6, 3), (6, "f", "timestamp", 6, 3),
+    ]
+    counted = spark.createDataFrame([(7,)], "n_rows bigint")
+    assert {r.n_rows for r in table_profile(df, counted=counted).collect()} == {7}
