@@ -128,7 +128,7 @@ class LanguageModel:
         words = [words_of(t) for t in texts]
         if len(self._known) > 500_000:
             self._index, self._known = {}, self._known[:0]
-        new = list(set().union(*words) - self._index.keys()) if self.languages else []
+        new = [w for w in set().union(*words) if w not in self._index] if self.languages else []
         self._index.update(zip(new, range(len(self._known), len(self._known) + len(new))))
         self._known = np.concatenate([self._known, self.word_scores(new)])
         names, scores = [], []

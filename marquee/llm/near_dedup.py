@@ -44,8 +44,9 @@ def shingle_hashes(text: str | None, width: int, known: dict[bytes, int]):
     words = (text or "").encode().lower().split()
     if len(known) > 500_000:
         known.clear()
-    for w in set(words) - known.keys():
-        known[w] = xxhash.xxh64_intdigest(w)
+    for w in words:
+        if w not in known:
+            known[w] = xxhash.xxh64_intdigest(w)
     h = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     if not len(h):
         return h

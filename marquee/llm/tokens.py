@@ -47,7 +47,7 @@ class TextEncoder:
         met = set().union(*parts)
         if len(self._known) + len(met) > self._max_known:
             self._known = {}
-        new = list(met - self._known.keys())
+        new = [p for p in met if p not in self._known]
         for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self._known[part] = np.array(found.ids, "<u4").tobytes()
         known = self._known.__getitem__
