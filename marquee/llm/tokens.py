@@ -30,29 +30,53 @@ class TextEncoder:
     ``max_known`` bounds the memory of one worker, not the texts.
     """
 
-    def __init__(self, spec: str, max_known: int = 500_000):
+    def __init__(self, spec: str, max_known: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.encode_special_tokens = True  # control strings in a text are plain text
+        # between parts that are encoded together: a line break, or where white space has no ids, a control character
+        self._border = "\n" if self._ids(["\n"])[0] else "\n\x1e"
+        self._border_id = self._ids([self._border])[0]
         self._max_known = max_known
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        import numpy as np
-
         parts = [_PARTS.findall(t) for t in texts]
         met = set().union(*parts)
         if len(self._known) + len(met) > self._max_known:
             self._known = {}
-        new = [p for p in met if p not in self._known]
-        for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[part] = np.array(found.ids, "<u4").tobytes()
+        self._learn([p for p in met if p not in self._known])
         known = self._known.__getitem__
         return [b"".join(map(known, p)) for p in parts]
 
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        import numpy as np
+
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, "<u4").tobytes() for f in found]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new parts: many at once where borders keep them apart, the others one by one."""
+        import numpy as np
+
+        alone, together = [], []
+        for p in new:
+            apart = p[0] == " " and not p[-1].isspace() and self._border[-1] not in p
+            (together if apart else alone).append(p)
+        self._known.update(zip(alone, self._ids(alone)))
+        mark = np.frombuffer(self._border_id, "<u4")
+        for at in range(0, len(together), 2000):
+            some = together[at : at + 2000]
+            ids = self._ids([self._border.join(some) + self._border])[0]
+            stops = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == mark) + 4).tolist()
+            if len(stops) == len(some):
+                self._known.update((p, ids[a : b - 4]) for p, a, b in zip(some, [0, *stops], stops))
+            else:  # the border's id stands for something else as well
+                self._known.update(zip(some, self._ids(some)))
+
 
 @functools.lru_cache(maxsize=2)
 def text_encoder(spec: str) -> TextEncoder:
