@@ -8,6 +8,7 @@ skewed partitions.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -52,30 +53,30 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
     return rows * max(1, _width(df.schema))
 
 
-def checkpoint_dir(spark) -> str | None:
-    """The session's reliable checkpoint folder, if it names one.
+def shared_folder(spark) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``), which all executors share.
 
-    The SparkContext's folder is authoritative (``spark.checkpoint.dir`` is
-    applied to it at start-up); the setting itself is consulted only where
-    no context is reachable from Python.
+    A local session without one gets a temporary folder; on a cluster a
+    missing setting is an error, because executors have no common local disk.
+    Spark keeps checkpoint files until they are deleted, or cleans them up
+    itself with ``spark.cleaner.referenceTracking.cleanCheckpoints``.
     """
-    try:
-        sc = spark.sparkContext
-    except Exception:
-        return spark.conf.get("spark.checkpoint.dir", None)
-    return sc.getCheckpointDir()
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-shared-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate to the session's checkpoint folder and cut its lineage.
+    """Write an intermediate to the session's checkpoint folder and cut its lineage.
 
-    Later reads (a count, a broadcast) then read the checkpoint files instead
-    of recomputing the plan from the source. Without a checkpoint folder the
-    DataFrame is returned unchanged and simply recomputed.
+    Later reads (a count, a broadcast, the other side of a join) then see the
+    same rows and do not compute the plan again.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def bounded_broadcast(

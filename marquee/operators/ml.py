@@ -23,11 +23,6 @@ REGRESSION_LABEL = "runtimeMinutes"
 CLASS_LABEL = "isAdult"
 
 
-def complete_rows(df: DataFrame, columns: Sequence[str] = ("startYear", "runtimeMinutes", "isAdult")) -> DataFrame:
-    """Rows whose model columns are all present; everything else is kept as is."""
-    return df.na.drop("any", subset=list(columns))
-
-
 def assemble_features(
     train: DataFrame,
     features: Sequence[str] = FEATURE_COLUMNS,

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from marquee.schema import TITLE_LINES_SCHEMA, TITLE_SCHEMA
 from marquee.sources import catalog
-from marquee.sources.lines import classify_lines, numbered_lines, parse_clean, validate_lines
-from marquee.sources.tsv import read_title_tsv
+from marquee.sources.lines import classify_lines, numbered_lines, parse_clean, read_title_tsv_exact, validate_lines
 
 
-def ingest_title_files(spark: SparkSession, path: str | list[str], table_path: str, clean: bool = False) -> DataFrame:
+def ingest_title_files(
+    spark: SparkSession, path: str | list[str], table_path: str, clean: bool = False, doubled: bool = False
+) -> DataFrame:
     """Parse title TSV files and append them to a Parquet titles table.
 
     Returns the table as written. Appending never touches rows already in
     the table.
     """
-    read_title_tsv(spark, path, clean=clean).write.mode("append").parquet(table_path)
+    read_title_tsv_exact(spark, path, clean, doubled).write.mode("append").parquet(table_path)
     return spark.read.schema(TITLE_SCHEMA).parquet(table_path)
 
 

@@ -9,12 +9,14 @@ splitting skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import utc_date
 from marquee.operators.aggregate import duplicate_keys
-from marquee.operators.join import bounded_broadcast
+from marquee.operators.join import bounded_broadcast, shared_folder
 from marquee.operators.merge import latest_per_key, upsert
 from marquee.operators.topk import first_per_group
 from marquee.sources import catalog
@@ -331,7 +333,9 @@ def rewrite_ratings(spark: SparkSession, ratings_path: str, updates: DataFrame,
 
 
 def ratings_merge_job(spark: SparkSession, root: str) -> DataFrame:
-    return ratings_merge(catalog.ratings(spark, root), catalog.rating_updates(spark, root))
+    """Write the merged ratings as a new table version in the shared folder and return it."""
+    version = f"{shared_folder(spark)}/ratings-{uuid.uuid4().hex}"
+    return rewrite_ratings(spark, catalog.table_path(root, catalog.RATINGS), catalog.rating_updates(spark, root), version)
 
 
 RATINGS_MERGE_SQL = """
@@ -346,3 +350,31 @@ UNION ALL
 SELECT w.tconst, w.averageRating, w.numVotes FROM w
 WHERE NOT EXISTS (SELECT 1 FROM title_ratings r WHERE r.tconst = w.tconst)
 """
+
+
+def rating_history(updates: DataFrame) -> DataFrame:
+    """Each title's ratings with the period in which they held, from all its updates.
+
+    A rating holds from ``valid_from`` until ``valid_to``, the title's next
+    event time (NULL: still holds). Copies count once; of updates with the same
+    event time the one with the larger id wins. The winners are found with a
+    partial aggregate, so copies and ties fold before titles are brought together.
+    """
+    winner = F.max(F.struct("update_id", *RATING_VALUES)).alias("_w")
+    moments = updates.groupBy("tconst", "updated_at").agg(winner)
+    following = F.lead("updated_at").over(Window.partitionBy("tconst").orderBy("updated_at"))
+    return moments.select(
+        "tconst", F.col("updated_at").alias("valid_from"), following.alias("valid_to"), *(F.col(f"_w.{c}").alias(c) for c in RATING_VALUES)
+    )
+
+
+def rating_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return rating_history(catalog.rating_updates(spark, root))
+
+
+RATING_HISTORY_SQL = """
+SELECT tconst, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY tconst ORDER BY updated_at) AS valid_to,
+       averageRating, numVotes
+FROM (SELECT *, row_number() OVER (PARTITION BY tconst, updated_at ORDER BY update_id DESC) AS rn FROM rating_updates)
+WHERE rn = 1
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from marquee.operators.topk import top_k
 from marquee.plans import catalog as cq
 from marquee.plans import ratings as rq
 from marquee.sources.csv_export import write_csv
-from marquee.sources.tsv import read_title_tsv
+from marquee.sources.lines import read_title_tsv_exact
 
 NUMERIC = ("startYear", "runtimeMinutes", "isAdult")
 
@@ -117,6 +118,19 @@ def report_queries(titles: DataFrame, ratings: DataFrame) -> dict[str, DataFrame
     }
 
 
+def results_as_json(results: dict[str, DataFrame]) -> DataFrame:
+    """All results as one table: the result's name, and each of its rows as a JSON object.
+
+    Nulls are written out, and doubles have six decimals, rounded half up.
+    """
+
+    def rows(name: str, df: DataFrame) -> DataFrame:
+        values = [F.col(c).cast("decimal(38,6)").alias(c) if t == "double" else F.col(c) for c, t in df.dtypes]
+        return df.select(F.lit(name).alias("name"), F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("row_json"))
+
+    return reduce(DataFrame.unionByName, [rows(*item) for item in results.items()])
+
+
 def title_report(
     spark: SparkSession,
     input_path: str | list[str],
@@ -124,6 +138,7 @@ def title_report(
     export_path: str,
     work_path: str,
     single_file: bool = False,
+    doubled: bool = False,
 ) -> TitleReport:
     """Run the report: parse, persist as Parquet, export CSV, and build results.
 
@@ -132,7 +147,7 @@ def title_report(
     export holds the parsed rows as CSV with a header. Results are lazy
     DataFrames.
     """
-    parsed = read_title_tsv(spark, input_path)
+    parsed = read_title_tsv_exact(spark, input_path, doubled=doubled)
     parsed_path = f"{work_path.rstrip('/')}/parsed-{uuid.uuid4().hex}"
     parsed.write.parquet(parsed_path)
     titles = spark.read.schema(parsed.schema).parquet(parsed_path)

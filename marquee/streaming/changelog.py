@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
 
+#: Reader option ``maxFileAge``: files moved in keep old times, and none may be skipped for its age.
+ANY_AGE = "36500d"
+
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to ``path/batch_id=N``.

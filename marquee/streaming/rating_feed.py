@@ -1,102 +1,66 @@
 """Streaming jobs over the rating update feed.
 
-Results must not depend on arrival order, batch boundaries or restarts, so
-by default redeliveries are removed with exact streaming deduplication on
-``update_id``: its state keeps every id seen (use the RocksDB state store
-provider for large feeds). When the feed is known to arrive in
-``received_at`` order, with redelivered copies at most ``delay`` behind,
-passing ``delay`` switches to watermark-bounded deduplication, whose state
-holds only the ids within the delay; a copy that falls behind the watermark
-is then dropped, which is harmless because its original was already taken.
+Results do not depend on arrival order, batch boundaries or restarts. Each
+micro-batch is compared with what the table already holds for its event days,
+so no state grows with the feed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.columns import utc_date
-from marquee.plans.ratings import latest_updates, ratings_merge
+from marquee.plans.ratings import daily_update_counts, latest_updates, ratings_merge
 from marquee.schema import RATING_UPDATES_SCHEMA
-from marquee.streaming.changelog import changelog_writer, read_latest, start_changelog
+from marquee.streaming.changelog import ANY_AGE, changelog_writer
 
-# Updates arriving more than this long after their event time are too late.
-LATENESS_LIMIT_HOURS = 48
 
 
 def updates_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rating updates arriving as Parquet files in ``folder``, as a stream."""
-    r = spark.readStream.schema(RATING_UPDATES_SCHEMA)
+    r = spark.readStream.schema(RATING_UPDATES_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(folder)
 
 
-def dedup_updates(stream: DataFrame, delay: str | None = None) -> DataFrame:
-    """Each update once, whatever the arrival order.
+def start_dedup(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each update once to a Parquet table, by batch and UTC event day.
 
-    With ``delay`` (for feeds in ``received_at`` order whose copies come at
-    most that late) the state is bounded by a watermark instead.
+    Copies of an update are equal in every column, so one batch's copies fold
+    in a ``distinct``, and earlier ones are found among the stored updates of
+    the same event days. A replayed batch overwrites its own folder.
     """
-    if delay is None:
-        return stream.dropDuplicates(["update_id"])
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["update_id"])
+    base = table_path.rstrip("/")
 
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct().withColumn("day", utc_date("updated_at"))
+        if batch_id:
+            days = [r.day for r in new.select("day").distinct().collect()]
+            stored = _stored_updates(batch.sparkSession, base).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+            new = new.join(stored.select("day", "update_id"), ["day", "update_id"], "left_anti")
+        new.write.mode("overwrite").partitionBy("day").parquet(f"{base}/batch_id={batch_id}")
 
-def start_dedup(result: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append deduplicated updates to a Parquet table, exactly once."""
-    w = result.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_new)
     w = w.trigger(availableNow=True) if available_now else w
-    return w.start(table_path)
-
+    return w.start()
 
-def read_dedup(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(RATING_UPDATES_SCHEMA).parquet(table_path)
 
+def _stored_updates(spark: SparkSession, table_path: str) -> DataFrame:
+    schema = T.StructType([*RATING_UPDATES_SCHEMA.fields, T.StructField("batch_id", T.IntegerType()), T.StructField("day", T.DateType())])
+    return spark.read.schema(schema).parquet(table_path)
 
-def per_day_partials(
-    stream: DataFrame, limit_hours: int = LATENESS_LIMIT_HOURS, delay_hours: int | None = None
-) -> DataFrame:
-    """Per (UTC event day, title): counted updates and their rating sum.
-
-    An update counts when it arrives at most ``limit_hours`` after its event
-    time, a rule on the row alone; copies count once. Keeping the title in
-    the key makes the number of distinct titles per day exact (streaming
-    aggregates cannot count distinct values directly). With ``delay_hours``
-    (feeds in arrival order whose copies come at most that many hours late,
-    see ``dedup_updates``) a watermark on ``updated_at`` trailing by the
-    lateness limit plus that delay bounds both the dedup and the day-window
-    state: no counted update is ever behind it.
-    """
-    in_time = stream.where(F.col("received_at") <= F.col("updated_at") + F.expr(f"INTERVAL {limit_hours} HOURS"))
-    if delay_hours is None:
-        once = in_time.dropDuplicates(["update_id"])
-    else:
-        trail = f"{limit_hours + delay_hours} hours"
-        once = in_time.withWatermark("updated_at", trail).dropDuplicatesWithinWatermark(["update_id"])
-    return once.groupBy(F.window("updated_at", "1 day").alias("w"), "tconst").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("averageRating").alias("rating_sum")
-    ).select(F.col("w.start").alias("day_start"), "tconst", "n", "rating_sum")
-
-
-def start_per_day(result: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return start_changelog(result, log_path, checkpoint, output_mode="update", available_now=available_now)
 
+def read_dedup(spark: SparkSession, table_path: str) -> DataFrame:
+    return _stored_updates(spark, table_path).select(*RATING_UPDATES_SCHEMA.names)
 
-def read_per_day(spark: SparkSession, log_path: str, snapshot: str | None = None) -> DataFrame:
-    """Daily table: day, n_updates, n_titles, avg_rating.
 
-    ``snapshot`` (from ``changelog.snapshot_changelog`` with keys day_start and
-    tconst) skips the batches it covers.
-    """
-    cur = read_latest(spark, log_path, ["day_start", "tconst"], ["n", "rating_sum"], snapshot=snapshot)
-    daily = cur.groupBy("day_start").agg(
-        F.sum("n").alias("n_updates"), F.count(F.lit(1)).alias("n_titles"), F.sum("rating_sum").alias("_s")
-    )
-    return daily.select(
-        utc_date("day_start").alias("day"), "n_updates", "n_titles", (F.col("_s") / F.col("n_updates")).alias("avg_rating")
-    )
+def read_per_day(spark: SparkSession, table_path: str) -> DataFrame:
+    """Daily counts of the stored updates (day, n_updates, n_titles, avg_rating), without those over 48 hours late."""
+    return daily_update_counts(read_dedup(spark, table_path))
 
 
 def start_upsert(stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -7,46 +7,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.schema import TITLE_SCHEMA
-from marquee.sources.tsv import title_tsv_options
-from marquee.streaming.changelog import read_latest, start_changelog
+from marquee.sources.lines import read_title_tsv_exact
+from marquee.streaming.changelog import ANY_AGE, read_latest, start_changelog
 
 
-def title_tsv_stream(
-    spark: SparkSession, folder: str, clean: bool = False, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Title TSV files landing in ``folder`` as a stream of parsed rows.
+def title_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Paths of title TSV files landing in ``folder``, each once, as a stream.
 
-    Each file is parsed exactly like the batch reader (header skipped per
-    file). Files must appear atomically (written elsewhere, then moved in).
+    Files must appear atomically (written elsewhere, then moved in).
     """
-    r = spark.readStream.schema(TITLE_SCHEMA).options(**title_tsv_options(clean))
+    schema = "path string, modificationTime timestamp, length long, content binary"  # only the path is read
+    r = spark.readStream.format("binaryFile").schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.csv(folder)
+    return r.load(folder).select("path")
 
 
 def start_title_ingest(
-    stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+    files: DataFrame, table_path: str, checkpoint: str, clean: bool = False, available_now: bool = True
 ) -> StreamingQuery:
-    """Append parsed rows to a Parquet titles table, exactly once per file.
+    """Parse arriving files like the batch ingest and append them to a Parquet titles table.
 
-    The checkpoint records which files were processed, and the file sink's
-    metadata log records which output files are committed, so a restart
-    neither skips nor repeats a file.
+    The checkpoint records which files were taken, and a replayed batch
+    overwrites its own folder, so a restart neither skips nor repeats a file.
     """
-    w = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    base = table_path.rstrip("/")
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        paths = [r.path for r in batch.collect()]  # names of new files, not their contents
+        if paths:
+            titles = read_title_tsv_exact(batch.sparkSession, paths, clean=clean)
+            titles.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+
+    w = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest)
     w = w.trigger(availableNow=True) if available_now else w
-    return w.start(table_path)
+    return w.start()
 
 
 def read_ingested_titles(spark: SparkSession, table_path: str) -> DataFrame:
-    """The committed rows of a streamed titles table."""
-    return spark.read.schema(TITLE_SCHEMA).parquet(table_path)
+    """The rows of a streamed titles table."""
+    return spark.read.schema(TITLE_SCHEMA).parquet(table_path).select(*TITLE_SCHEMA.names)
 
 
 def titles_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Title records arriving as Parquet files in ``folder``, as a stream."""
-    r = spark.readStream.schema(TITLE_SCHEMA)
+    r = spark.readStream.schema(TITLE_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(folder)

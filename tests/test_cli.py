@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 from marquee import cli
 from marquee.schema import RATINGS_SCHEMA, TITLE_HEADER
@@ -27,3 +29,8 @@ def test_report_command(spark, tmp_path, capsys):
     assert [r.primaryTitle for r in spark.read.parquet(f"{results}/high_rated_titles").collect()] == ["One"]
     assert len([n for n in os.listdir(tmp_path / "csv") if n.endswith(".csv")]) == 1
     assert "== count_by_genres" in capsys.readouterr().out
+
+
+def test_command_runs_as_a_script(tmp_path):
+    done = subprocess.run([sys.executable, cli.__file__, "report", "--help"], cwd=tmp_path, capture_output=True, text=True)
+    assert done.returncode == 0 and "--ratings" in done.stdout

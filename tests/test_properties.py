@@ -189,17 +189,15 @@ def test_feed_streams_match_brute_force_in_any_order(spark, tmp_path_factory, ra
         part = rows[p * size:(p + 1) * size]
         if part:
             spark.createDataFrame(part, RATING_UPDATES_SCHEMA).coalesce(1).write.mode("append").parquet(watched)
-        s = rating_feed.dedup_updates(rating_feed.updates_stream(spark, watched, 1))
+        s = rating_feed.updates_stream(spark, watched, 1)
         rating_feed.start_dedup(s, str(root / "dedup"), str(root / "ck1")).awaitTermination()
-        d = rating_feed.per_day_partials(rating_feed.updates_stream(spark, watched, 1))
-        rating_feed.start_per_day(d, str(root / "log"), str(root / "ck2")).awaitTermination()
     got = sorted(tuple(r) for r in rating_feed.read_dedup(spark, str(root / "dedup")).collect())
     assert got == sorted(set(rows))
     counted = [r for r in set(rows) if r[5] - r[4] <= dt.timedelta(hours=48)]
     expected = {}
     for r in counted:
         expected.setdefault(r[4].date(), []).append(r)
-    daily = {r.day: (r.n_updates, r.n_titles, r.avg_rating) for r in rating_feed.read_per_day(spark, str(root / "log")).collect()}
+    daily = {r.day: (r.n_updates, r.n_titles, r.avg_rating) for r in rating_feed.read_per_day(spark, str(root / "dedup")).collect()}
     assert set(daily) == set(expected)
     for day, rs in expected.items():
         n, titles, avg = daily[day]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee.plans import catalog as cq
 from marquee.plans import ratings as rq
 from marquee.schema import RATING_UPDATES_SCHEMA, RATINGS_SCHEMA, TITLE_HEADER, TITLE_SCHEMA
-from marquee.sources.tsv import read_title_tsv
+from marquee.sources.lines import read_title_tsv_exact
 from marquee.streaming import rating_feed
 from marquee.streaming import titles as ts
 from tests.helpers import assert_same_rows
@@ -72,10 +72,10 @@ def test_tsv_files_ingested_once_each(spark, tmp_path):
             f.write("\n".join(content))
         if k == 1:
             continue  # this file lands while the job is stopped
-        ts.start_title_ingest(ts.title_tsv_stream(spark, watched, max_files_per_trigger=1), table, ckpt).awaitTermination()
-    ts.start_title_ingest(ts.title_tsv_stream(spark, watched), table, ckpt).awaitTermination()
+        ts.start_title_ingest(ts.title_files_stream(spark, watched, max_files_per_trigger=1), table, ckpt).awaitTermination()
+    ts.start_title_ingest(ts.title_files_stream(spark, watched), table, ckpt).awaitTermination()
     got = ts.read_ingested_titles(spark, table)
-    assert_same_rows(_rows(got), _rows(read_title_tsv(spark, watched)))
+    assert_same_rows(_rows(got), _rows(read_title_tsv_exact(spark, watched)))
     assert got.count() == 30
 
 
@@ -101,8 +101,7 @@ UPDATES = [
 def test_dedup_keeps_each_update_once(spark, tmp_path):
     watched, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     for _ in _phased(spark, UPDATES, RATING_UPDATES_SCHEMA, watched, 3):
-        s = rating_feed.dedup_updates(rating_feed.updates_stream(spark, watched, 1))
-        rating_feed.start_dedup(s, out, ckpt).awaitTermination()
+        rating_feed.start_dedup(rating_feed.updates_stream(spark, watched, 1), out, ckpt).awaitTermination()
     got = rating_feed.read_dedup(spark, out)
     assert_same_rows(_rows(got), sorted(set(UPDATES)))
 
@@ -110,8 +109,7 @@ def test_dedup_keeps_each_update_once(spark, tmp_path):
 def test_daily_counts_drop_too_late_updates(spark, tmp_path):
     watched, log, ckpt = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "ckpt")
     for _ in _phased(spark, UPDATES, RATING_UPDATES_SCHEMA, watched, 4):
-        s = rating_feed.per_day_partials(rating_feed.updates_stream(spark, watched, 1))
-        rating_feed.start_per_day(s, log, ckpt).awaitTermination()
+        rating_feed.start_dedup(rating_feed.updates_stream(spark, watched, 1), log, ckpt).awaitTermination()
     got = _rows(rating_feed.read_per_day(spark, log))
     expected = [
         (dt.date(2026, 1, 1), 3, 2, (5.0 + 6.0 + 4.0) / 3),
@@ -135,28 +133,24 @@ def test_upsert_stream_equals_batch_merge(spark, tmp_path):
 
 
 def test_feed_results_do_not_depend_on_arrival_order(spark, tmp_path):
-    shuffled = list(reversed(UPDATES))
-    watched = str(tmp_path / "in")
-    out, log, ckpt1, ckpt2 = (str(tmp_path / n) for n in ("out", "log", "ck1", "ck2"))
-    for _ in _phased(spark, shuffled, RATING_UPDATES_SCHEMA, watched, 3):
-        s = rating_feed.dedup_updates(rating_feed.updates_stream(spark, watched, 1))
-        rating_feed.start_dedup(s, out, ckpt1).awaitTermination()
-        p = rating_feed.per_day_partials(rating_feed.updates_stream(spark, watched, 1))
-        rating_feed.start_per_day(p, log, ckpt2).awaitTermination()
+    watched, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for _ in _phased(spark, list(reversed(UPDATES)), RATING_UPDATES_SCHEMA, watched, 3):
+        rating_feed.start_dedup(rating_feed.updates_stream(spark, watched, 1), out, ckpt).awaitTermination()
     assert_same_rows(_rows(rating_feed.read_dedup(spark, out)), sorted(set(UPDATES)))
-    assert [r.n_updates for r in rating_feed.read_per_day(spark, log).orderBy("day").collect()] == [3, 3, 1]
+    assert [r.n_updates for r in rating_feed.read_per_day(spark, out).orderBy("day").collect()] == [3, 3, 1]
 
 
-def test_bounded_state_mode_on_an_ordered_feed(spark, tmp_path):
-    watched, out, log = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "log")
-    ck1, ck2 = str(tmp_path / "ck1"), str(tmp_path / "ck2")
-    for _ in _phased(spark, UPDATES, RATING_UPDATES_SCHEMA, watched, 3):
-        s = rating_feed.dedup_updates(rating_feed.updates_stream(spark, watched, 1), delay="1 hour")
-        rating_feed.start_dedup(s, out, ck1).awaitTermination()
-        p = rating_feed.per_day_partials(rating_feed.updates_stream(spark, watched, 1), delay_hours=1)
-        rating_feed.start_per_day(p, log, ck2).awaitTermination()
-    assert_same_rows(_rows(rating_feed.read_dedup(spark, out)), sorted(set(UPDATES)))
-    assert [r.n_updates for r in rating_feed.read_per_day(spark, log).orderBy("day").collect()] == [3, 3, 1]
+def test_old_files_are_taken_after_a_stop(spark, tmp_path):
+    watched, table, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(watched)
+    for k, age_days in enumerate((0, 8)):
+        name = os.path.join(watched, f"f{k}.tsv")
+        with open(name, "w") as f:
+            f.write(f"{TITLE_HEADER}\ntt{k}\tmovie\tT\tT\t0\t2000\t\\N\t9\tDrama")
+        then = os.path.getmtime(name) - age_days * 86400
+        os.utime(name, (then, then))
+        ts.start_title_ingest(ts.title_files_stream(spark, watched), table, ckpt).awaitTermination()
+    assert sorted(r.tconst for r in ts.read_ingested_titles(spark, table).collect()) == ["tt0", "tt1"]
 
 
 def test_snapshot_lets_reads_skip_covered_batches(spark, tmp_path):
@@ -202,9 +196,9 @@ def test_clean_tsv_stream_equals_clean_batch_reading(spark, tmp_path):
     lines = [TITLE_HEADER, "tt1\tmovie\t\"Quoted\"\t\\N\t0\t2000\t\\N\t90\t\\N", "tt2\tshort\tPlain\tPlain\t\\N\t\\N\t\\N\t5\tDrama"]
     with open(os.path.join(watched, "a.tsv"), "w") as f:
         f.write("\n".join(lines))
-    ts.start_title_ingest(ts.title_tsv_stream(spark, watched, clean=True), table, ckpt).awaitTermination()
+    ts.start_title_ingest(ts.title_files_stream(spark, watched), table, ckpt, clean=True).awaitTermination()
     got = _rows(ts.read_ingested_titles(spark, table))
-    assert_same_rows(got, _rows(read_title_tsv(spark, watched, clean=True)))
+    assert_same_rows(got, _rows(read_title_tsv_exact(spark, watched, clean=True)))
     assert ("tt1", "movie", '"Quoted"', None, 0, 2000, None, 90, None) in got
 
 
@@ -216,7 +210,6 @@ def test_daily_counts_stream_equals_batch_on_the_feed(spark, sf001, tmp_path):
     parts = feed.randomSplit([1.0, 1.0, 1.0], seed=3)  # three deliveries, every row in one of them
     for part in parts:
         part.write.mode("append").parquet(watched)
-        s = rating_feed.per_day_partials(rating_feed.updates_stream(spark, watched))
-        rating_feed.start_per_day(s, log, ckpt).awaitTermination()
+        rating_feed.start_dedup(rating_feed.updates_stream(spark, watched), log, ckpt).awaitTermination()
     assert sum(p.count() for p in parts) == feed.count()
     assert_same_rows(_rows(rating_feed.read_per_day(spark, log)), _rows(rq.daily_update_counts(feed)))
