@@ -42,7 +42,7 @@ def start_dedup(stream: DataFrame, table_path: str, checkpoint: str, available_n
             days = [r.day for r in new.select("day").distinct().collect()]
             stored = _stored_updates(batch.sparkSession, base).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
             new = new.join(stored.select("day", "update_id"), ["day", "update_id"], "left_anti")
-        new.write.mode("overwrite").partitionBy("day").parquet(f"{base}/batch_id={batch_id}")
+        new.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{base}/batch_id={batch_id}")
 
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_new)
     w = w.trigger(availableNow=True) if available_now else w
