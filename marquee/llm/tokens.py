@@ -5,11 +5,14 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 
 #: Unicode white space, as the tokenizers' own split patterns understand it.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PARTS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+#: A space or none, Latin letters, and ASCII marks but the apostrophe, which begins endings such as 's.
+_PLAIN = re.compile(r"( ?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def tokenizer_spec(name: str, folder: str | None = None) -> str:
@@ -21,61 +24,70 @@ def tokenizer_spec(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-class TextEncoder:
-    """Encodes texts part by part and remembers the parts it has met.
+class TextEncoder(dict):
+    """Encodes texts part by part; the encoder itself maps the parts it has met to their ids.
 
     A part is white space followed by a word. BPE tokenizers that split a text
     before its white space never merge across that border, so a text's ids are
     the ids of its parts in a row. Words repeat, so most parts are looked up.
     ``max_known`` bounds the memory of one worker, not the texts.
+
+    Nearly all new parts are a word of Latin letters with marks after it. The
+    tokenizers split between the two as well, so they are remembered apart, and
+    the word goes straight to the BPE model. Other parts are encoded in full.
     """
 
-    def __init__(self, spec: str, max_known: int = 1_000_000):
+    def __init__(self, spec: str, max_known: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.encode_special_tokens = True  # control strings in a text are plain text
-        # between parts that are encoded together: a line break, or where white space has no ids, a control character
-        self._border = "\n" if self._ids(["\n"])[0] else "\n\x1e"
-        self._border_id = self._ids([self._border])[0]
+        self._model = self._tokenizer.model
+        self._lower = self._in_full("A") == self._in_full("a")
+        self._space = "" if self._in_full(" a") == self._in_full("a") else byte_letters(" ")
         self._max_known = max_known
-        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        parts = [_PARTS.findall(t) for t in texts]
-        met = set().union(*parts)
-        if len(self._known) + len(met) > self._max_known:
-            self._known = {}
-        self._learn([p for p in met if p not in self._known])
-        known = self._known.__getitem__
-        return [b"".join(map(known, p)) for p in parts]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(f.ids, "<u4").tobytes() for f in found]
-
-    def _learn(self, new: list[str]) -> None:
-        """Encode new parts: many at once where borders keep them apart, the others one by one."""
-        import numpy as np
-
-        alone, together = [], []
-        for p in new:
-            apart = p[0] == " " and not p[-1].isspace() and self._border[-1] not in p
-            (together if apart else alone).append(p)
-        self._known.update(zip(alone, self._ids(alone)))
-        mark = np.frombuffer(self._border_id, "<u4")
-        for at in range(0, len(together), 2000):
-            some = together[at : at + 2000]
-            ids = self._ids([self._border.join(some) + self._border])[0]
-            stops = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == mark) + 4).tolist()
-            if len(stops) == len(some):
-                self._known.update((p, ids[a : b - 4]) for p, a, b in zip(some, [0, *stops], stops))
-            else:  # the border's id stands for something else as well
-                self._known.update(zip(some, self._ids(some)))
+        if len(self) > self._max_known:
+            self.clear()
+        return [b"".join(map(self.__getitem__, _PARTS.findall(t))) for t in texts]
+
+    def __missing__(self, part: str) -> bytes:
+        plain = _PLAIN.fullmatch(part)
+        if not plain:
+            ids = self._in_full(part)
+        elif plain[3]:
+            ids = self[part[: plain.start(3)]] + self[plain[3]]
+        else:
+            word = plain[2].lower() if self._lower else plain[2]
+            word = word if word.isascii() else byte_letters(word)
+            ids = _packed([t.id for t in self._model.tokenize(self._space + word if plain[1] else word)])
+        self[part] = ids
+        return ids
+
+    def _in_full(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _byte_alphabet() -> dict[int, int]:
+    """The letter that byte-level BPE models use for each byte: printable ones stand for themselves."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+_ALPHABET = _byte_alphabet()
+
+
+def byte_letters(text: str) -> str:
+    """The text's UTF-8 bytes in the alphabet of byte-level BPE models."""
+    return text.encode().decode("latin-1").translate(_ALPHABET)
 
 
 @functools.lru_cache(maxsize=2)
