@@ -9,7 +9,10 @@ rows, as training metrics.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import ml
 from marquee.plans.catalog import drop_incomplete
@@ -172,3 +175,27 @@ def title_models(titles: DataFrame, params: ml.ForestParams = ml.ForestParams())
 
 def title_models_job(spark: SparkSession, root: str) -> DataFrame:
     return title_models(catalog.titles(spark, root))
+
+
+def save_models(titles: DataFrame, folder: str, params: ml.ForestParams = ml.ForestParams()) -> None:
+    """Fit the runtime line and the adult-flag forest and save them as ``line`` and ``forest`` in ``folder``."""
+    train = training_rows(titles).drop("tconst").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if train.isEmpty():
+            raise ValueError("no training rows: every title lacks start year, runtime or adult flag")
+        ml.fit_line(train).save(f"{folder}/line")
+        ml.fit_forest(train, params=params).save(f"{folder}/forest")
+    finally:
+        train.unpersist()
+
+
+def score_with_saved(titles: DataFrame, folder: str) -> DataFrame:
+    """tconst, startYear, predicted_runtime and predicted_adult of each title with a start year, by saved models."""
+    slope, intercept = ml.line_coefficients(LinearRegressionModel.load(f"{folder}/line"))
+    known = ml.assemble_features(titles.where("startYear is not null"), keep=("tconst", "startYear"))
+    return ml.predict_forest(PipelineModel.load(f"{folder}/forest"), known).select(
+        "tconst",
+        "startYear",
+        (F.lit(intercept) + F.lit(slope) * F.col("startYear")).alias("predicted_runtime"),
+        F.col("prediction").alias("predicted_adult"),
+    )

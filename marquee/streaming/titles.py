@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.schema import TITLE_SCHEMA
-from marquee.sources.lines import read_title_tsv_exact
+from marquee.operators.merge import latest_per_key
+from marquee.schema import TITLE_LINES_SCHEMA, TITLE_SCHEMA
+from marquee.sources.lines import classify_lines, numbered_lines, parse_clean, read_title_tsv_exact
 from marquee.streaming.changelog import ANY_AGE, read_latest, start_changelog
 
 
@@ -49,6 +50,53 @@ def read_ingested_titles(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(TITLE_SCHEMA).parquet(table_path).select(*TITLE_SCHEMA.names)
 
 
+_LINE = ["source_file", "line_no"]
+
+
+def start_title_deliveries(files: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Store the title records of arriving files in ``{folder}/titles`` and their bad lines in ``{folder}/bad``.
+
+    A line is bad if it is malformed or names no title. Of a title's lines in
+    one batch the last one by file name and line number is stored. A replayed
+    batch overwrites its own folders.
+    """
+    base = folder.rstrip("/")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        paths = [r.path for r in batch.collect()]  # names of new files, not their contents
+        if not paths:
+            return
+        lines = classify_lines(numbered_lines(batch.sparkSession, paths))
+        parsed = lines.select(*_LINE, "line", "malformed", *parse_clean(F.col("line")))
+        bad = F.col("malformed") | F.col("tconst").isNull()
+        last = latest_per_key(parsed.where(~bad), "tconst", _LINE, [*_LINE, *TITLE_SCHEMA.names[1:]])
+        last.write.mode("overwrite").parquet(f"{base}/titles/batch_id={batch_id}")
+        parsed.where(bad).select(*_LINE, "line").write.mode("overwrite").parquet(f"{base}/bad/batch_id={batch_id}")
+
+    w = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start()
+
+
+def read_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(source_file, line_no, line) of the lines that ``start_title_deliveries`` set aside."""
+    return spark.read.schema(TITLE_LINES_SCHEMA[1:]).parquet(f"{folder.rstrip('/')}/bad")
+
+
+def refresh_titles(titles: DataFrame, folder: str, out_path: str) -> DataFrame:
+    """Write ``titles`` with every delivered title's rows replaced by its last record, as a new table version.
+
+    Titles that were not delivered keep all their rows. Refreshing the new
+    version again changes nothing, so each version can start from the one before.
+    """
+    spark = titles.sparkSession
+    delivered = spark.read.parquet(f"{folder.rstrip('/')}/titles")
+    last = latest_per_key(delivered, "tconst", _LINE, TITLE_SCHEMA.names[1:])
+    kept = titles.select(*TITLE_SCHEMA.names).join(last.select("tconst"), "tconst", "left_anti")
+    kept.unionByName(last).write.mode("errorifexists").parquet(out_path)
+    return spark.read.schema(TITLE_SCHEMA).parquet(out_path)
+
+
 def titles_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Title records arriving as Parquet files in ``folder``, as a stream."""
     r = spark.readStream.schema(TITLE_SCHEMA).option("maxFileAge", ANY_AGE)

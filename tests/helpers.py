@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("title_basics", "title_ratings", "rating_updates", "title_lines")
+TABLES = ("title_basics", "title_ratings", "rating_updates", "title_lines", "title_drops")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
