@@ -36,7 +36,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    """Training sequences of 1024 tokens, as pieces of documents with their token ids and places."""
     return packing.packed_pieces(docs, tokenizer_spec("byte_bpe_50k.json"), end_id=2)
 
 

@@ -91,9 +91,12 @@ def assign_sequences(pieces: DataFrame, capacity: int = 1024, groups: int = 64)
 
 
 def packed_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int = 1024) -> DataFrame:
-    """Where each piece of each document lies: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
-    pieces = token_pieces(docs, spec, end_id, capacity)
-    placed = assign_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    """The pieces of all training sequences: doc_id, piece, start, length, ids, sequence_id, offset.
+
+    ``ids`` holds the piece's tokens as little-endian unsigned 32-bit integers;
+    those of one ``sequence_id``, in the order of ``offset``, are the sequence.
+    """
+    placed = assign_sequences(token_pieces(docs, spec, end_id, capacity), capacity)
     return placed.withColumn("length", F.col("length").cast("long"))
 
 

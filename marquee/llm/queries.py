@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.llm import decontaminate, exact_dedup, identifiers, language, near_dedup, packing, quality, token_files
 from marquee.operators.join import shared_folder
@@ -20,8 +21,9 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def packed_pieces_job(spark: SparkSession, root: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 1024 tokens."""
-    return packing.packed_pieces(table(spark, root, "documents"), tokenizer_spec("byte_bpe_50k.json"), end_id=2)
+    """Where each piece of each document lies in training sequences of 1024 tokens, with a checksum of its ids."""
+    packed = packing.packed_pieces(table(spark, root, "documents"), tokenizer_spec("byte_bpe_50k.json"), end_id=2)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def exact_groups_job(spark: SparkSession, root: str) -> DataFrame:
