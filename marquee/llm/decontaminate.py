@@ -2,12 +2,14 @@
 
 Spaced seeds: fixed masks pick six words out of up to eleven in a row and hash
 them, so a changed word at an ignored place does not hide a match. Documents
-and items that share a hash are aligned there and compared word by word. Only
-built-in column functions are used.
+and items that share a hash are aligned there and compared word by word. Items
+too short for every mask are hashed whole. Only built-in column functions are used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from marquee.llm.storage import store, without
 
 #: Word offsets that each mask reads.
 MASKS = ((0, 1, 4, 5, 6, 8), (0, 1, 2, 3, 6, 7), (0, 1, 3, 6, 8, 10))
-SPAN = max(m[-1] for m in MASKS) + 1
+#: Items of fewer words fit no mask.
+LEAST = min(m[-1] for m in MASKS) + 1
 
 
 def word_hashes(text: Column) -> Column:
@@ -24,16 +27,16 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seeds(words: DataFrame, *carry: str) -> DataFrame:
+def seeds(words: DataFrame, masks: Sequence[Sequence[int]], *carry: str) -> DataFrame:
     """(carry..., at, seed): a hash for each mask at each word that it fits."""
     placed = words.select(*carry, "words", F.posexplode("words").alias("at", "first"))
     hashed = F.array(
         *(
             F.when(
                 F.col("at") + m[-1] < F.size("words"),
-                F.xxhash64(F.lit(i), "first", *(F.get("words", F.col("at") + o) for o in m[1:])),
+                F.xxhash64(F.lit(sum(1 << o for o in m)), "first", *(F.get("words", F.col("at") + o) for o in m[1:])),
             )
-            for i, m in enumerate(MASKS)
+            for m in masks
         )
     )
     return placed.select(*carry, "at", F.explode(hashed).alias("seed")).where("seed is not null")
@@ -51,23 +54,30 @@ def benchmark_overlaps(
     An item is found when, in one alignment, at least ``min_share`` of its
     words agree, or ``enough_words`` of them. ``overlap`` is that number and
     ``doc_word`` where the item begins (negative if its beginning is cut off).
-    Items of fewer than eleven words are too short to tell from chance and are
-    not searched; null texts have no words. Repeated documents and items are
-    each reported. The items' seeds are broadcast up to ``max_broadcast_seeds``
-    (24 bytes each); above, the join shuffles.
+    Items of fewer than eight words are found word for word only; null texts
+    have no words. Repeated documents and items are each reported. The items'
+    seeds are broadcast up to ``max_broadcast_seeds`` (24 bytes each); above,
+    the join shuffles.
     """
-    item_words = items.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") >= SPAN).distinct()
-    wanted = store(
-        seeds(item_words, "item_id").select("seed", "item_id", F.col("at").alias("item_at")).distinct(), "item-seeds"
-    )
+    item_words = items.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
+    n_words = F.size("words")
+    short = sorted(r.n for r in item_words.where(n_words < LEAST).select(n_words.alias("n")).distinct().collect())
+    item_seeds = seeds(item_words.where(n_words >= LEAST), MASKS, "item_id").withColumn("whole", F.lit(False))
+    for n in short:  # documents are hashed at these lengths only
+        whole = seeds(item_words.where(n_words == n), [range(n)], "item_id")
+        item_seeds = item_seeds.unionByName(whole.withColumn("whole", F.lit(True)))
+    wanted = store(item_seeds.select("seed", "item_id", F.col("at").alias("item_at"), "whole").distinct(), "item-seeds")
     if wanted.count() <= max_broadcast_seeds:
         wanted = F.broadcast(wanted)
     doc_words = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
+    # a whole item agrees equally wherever it occurs, so its last place stands for all
     hits = (
-        seeds(doc_words, "doc_id")
+        seeds(doc_words, [*MASKS, *map(range, short)], "doc_id")
         .join(wanted, "seed")
-        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("doc_word"))
-        .distinct()
+        .select("doc_id", "item_id", "whole", (F.col("at") - F.col("item_at")).alias("doc_word"))
+        .groupBy("doc_id", "item_id", F.when(~F.col("whole"), F.col("doc_word")).alias("place"))
+        .agg(F.max("doc_word").alias("doc_word"))
+        .drop("place")
     )
     hits = store(hits, "seed-hits")
     hit_docs = docs.select("doc_id", "text").join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
