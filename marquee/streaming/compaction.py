@@ -12,14 +12,16 @@ from marquee.operators.merge import upsert
 from marquee.plans.ratings import RATING_VALUES, latest_updates
 
 _APPLIED = [*RATING_VALUES, "updated_at", "update_id"]
-FOLD_SCHEMA = "fold_month date, n_updates long, n_inserted long, n_changed long, n_rows long, snapshot string"
+FOLD_SCHEMA = "fold_month date, n_updates long, n_inserted long, n_changed long, n_rows long, snapshot string, follows string"
 
 
 def fold_months(spark: SparkSession, ratings: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
-    """Fold each month of ``updates`` that is not folded yet, oldest first, and return all folds.
+    """Fold each month of ``updates`` that is not folded in full yet, oldest first, and return all folds.
 
     ``ratings`` is the table before the first fold. Months are UTC months of
-    ``received_at``; call this once a month's updates have all been stored.
+    ``received_at``. When a folded month has received more updates since, it
+    and the months after it are folded again, into new snapshots; the old ones
+    stay on disk and no longer count.
     A snapshot keeps with each rating the update it came from, so an update
     that arrives late never replaces a newer one. A fold counts from the
     moment its row is appended to ``{folder}/folds``, after its snapshot is
@@ -27,22 +29,26 @@ def fold_months(spark: SparkSession, ratings: DataFrame, updates: DataFrame, fol
     """
     folds = f"{folder.rstrip('/')}/folds"
     spark.createDataFrame([], FOLD_SCHEMA).write.mode("append").parquet(folds)  # so that there is a table to read
-    done = {r.fold_month: r.snapshot for r in spark.read.schema(FOLD_SCHEMA).parquet(folds).collect()}
+    rows = spark.read.schema(FOLD_SCHEMA).parquet(folds).collect()
+    done = {(r.fold_month, r.n_updates, r.follows): r.snapshot for r in rows}
     dated = updates.withColumn("fold_month", F.trunc(utc_date("received_at"), "month"))
     months = dated.select("fold_month", "update_id").distinct().groupBy("fold_month").agg(F.count("*").alias("n"))
+    current: list[str] = []
     for month, n_updates in sorted((r.fold_month, r.n) for r in months.collect()):
-        if month in done:
+        last = current[-1] if current else None
+        if (month, n_updates, last) in done:
+            current.append(done[month, n_updates, last])
             continue
-        before = read_snapshot(spark, done[max(done)]) if done else _first_snapshot(ratings, updates)
-        done[month] = f"{folder.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
-        _fold(before, dated.where(F.col("fold_month") == F.lit(month))).write.parquet(done[month])
+        before = read_snapshot(spark, last) if last else _first_snapshot(ratings, updates)
+        current.append(f"{folder.rstrip('/')}/snapshot-{uuid.uuid4().hex}")
+        _fold(before, dated.where(F.col("fold_month") == F.lit(month))).write.parquet(current[-1])
         was, now = F.col("was"), F.struct(*RATING_VALUES)
-        counts = spark.read.parquet(done[month]).agg(
+        counts = spark.read.parquet(current[-1]).agg(
             F.count_if(was.isNull()), F.count_if(was.isNotNull() & (was != now)), F.count("*")
         )
-        row = (month, n_updates, *counts.first(), done[month])
+        row = (month, n_updates, *counts.first(), current[-1], last)
         spark.createDataFrame([row], FOLD_SCHEMA).coalesce(1).write.mode("append").parquet(folds)
-    return spark.read.schema(FOLD_SCHEMA).parquet(folds)
+    return spark.read.schema(FOLD_SCHEMA).parquet(folds).where(F.col("snapshot").isin(current)).drop("follows")
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -33,6 +33,21 @@ def test_folds_continue_where_they_stopped(spark, tmp_path):
     assert sorted((r.tconst or "", r.averageRating) for r in last) == [("", 1.0), ("a", 8.0), ("a", 8.0), ("b", 7.0)]
 
 
+def test_months_that_were_still_arriving_are_folded_again(spark, tmp_path):
+    ratings = spark.createDataFrame([("a", 5.0, 10)], "tconst string, averageRating double, numVotes long")
+    rows = [_update(1, "a", 6.0, (1, 5), (1, 5)), _update(2, "b", 7.0, (2, 9), (2, 9)), _update(3, "c", 4.0, (1, 20), (1, 20)), _update(4, "a", 8.0, (2, 20), (2, 20))]
+
+    def folds(n, folder):
+        updates = spark.createDataFrame(rows[:n], RATING_UPDATES_SCHEMA)
+        return sorted(map(tuple, fold_months(spark, ratings, updates, str(tmp_path / folder)).collect()))
+
+    for n in (1, 2, 3, 4):
+        again = folds(n, "often")
+        assert [r[:5] for r in again] == [r[:5] for r in folds(n, f"once-{n}")]
+    assert folds(4, "often") == again
+    assert sorted((r.tconst, r.averageRating) for r in read_snapshot(spark, again[-1][5]).collect()) == [("a", 8.0), ("b", 7.0), ("c", 4.0)]
+
+
 def _line(tconst, title, runtime="90"):
     return "\t".join([tconst, "movie", title, title, "0", "2001", "\\N", runtime, "Drama"])
 
