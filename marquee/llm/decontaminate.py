@@ -47,13 +47,15 @@ def benchmark_overlaps(
     items: DataFrame,
     min_share: float = 0.6,
     enough_words: int = 13,
+    within: int = 64,
     max_broadcast_seeds: int = 2_000_000,
 ) -> DataFrame:
     """(doc_id, item_id, overlap, item_words, doc_word) for each item found in a document.
 
     An item is found when, in one alignment, at least ``min_share`` of its
-    words agree, or ``enough_words`` of them. ``overlap`` is that number and
-    ``doc_word`` where the item begins (negative if its beginning is cut off).
+    words agree, or ``enough_words`` of some ``within`` words in a row: over a
+    long item, common words agree by chance. ``overlap`` is how many agree in all
+    and ``doc_word`` where the item begins (negative if its beginning is cut off).
     Items of fewer than eight words are found word for word only; null texts
     have no words. Repeated documents and items are each reported. The items'
     seeds are broadcast up to ``max_broadcast_seeds`` (24 bytes each); above,
@@ -86,15 +88,19 @@ def benchmark_overlaps(
         .join(item_words.withColumnRenamed("words", "item"), "item_id")
     )
     cut = F.greatest(F.lit(0), -F.col("doc_word"))
-    aligned = F.zip_with(
+    agreeing = F.zip_with(
         F.slice("words", F.col("doc_word") + cut + 1, F.size("item") - cut),
         F.slice("item", cut + 1, F.size("item")),
         lambda a, b: F.coalesce(a == b, F.lit(False)),
     )
-    needed = F.least(F.lit(enough_words), F.ceil(min_share * F.size("item")))
-    found = both.select("doc_id", "item_id", "doc_word", F.size("item").alias("item_words"), F.size(F.filter(aligned, lambda x: x)).alias("overlap"), needed.alias("needed"))
+    places = F.filter(F.transform(agreeing, lambda same, i: F.when(same, i)), lambda i: i.isNotNull())
+    found = both.select("doc_id", "item_id", "doc_word", F.size("item").alias("item_words"), places.alias("places"))
+    found = found.withColumn("overlap", F.size("places"))
+    widths = F.zip_with("places", F.slice("places", enough_words, F.size("places")), lambda first, last: last - first)
+    dense = F.exists(widths, lambda width: F.coalesce(width < within, F.lit(False)))
+    enough = (F.col("overlap") >= F.ceil(min_share * F.col("item_words"))) | dense
     best = F.max(F.struct("overlap", "item_words", "doc_word")).alias("best")
-    return found.where("overlap >= needed").groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    return found.where(enough).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
