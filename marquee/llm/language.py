@@ -148,16 +148,20 @@ def identify_languages(docs: DataFrame, model: bytes, max_learned: int = 5_000,
     """(doc_id, held_out, lang_pred, score) for each document.
 
     Piece probabilities are learned from about ``max_learned`` documents with a
-    ``lang``, chosen by a hash of doc_id; those whose doc_id as text has a
+    ``lang``, chosen by a hash of doc_id. Each language has an equal share of
+    them, of 50 at least, so that rare ones are learned at any size; a language
+    with fewer documents is learned from all. Those whose doc_id as text has a
     crc32 divisible by ``folds`` are held out. Null texts and texts without a
     letter are "und", and so is every text when no language could be learned.
     What reaches the driver is one number per language and vocabulary piece.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(False))
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out)
-    n = known.count()
-    if n > max_learned:
-        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(n)) < max_learned)
+    sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if sum(sizes.values()) > max_learned:
+        share = max(50, max_learned // len(sizes))
+        among = known.sparkSession.createDataFrame(list(sizes.items()), "lang string, n long")
+        known = known.join(F.broadcast(among), "lang").where(F.pmod(F.xxhash64("doc_id"), "n") < share)
     learned = LanguageModel([tuple(r) for r in piece_counts(known, model).collect()])
 
     def predict(batches: Iterator) -> Iterator:
