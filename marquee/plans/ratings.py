@@ -359,12 +359,23 @@ def rating_history(updates: DataFrame) -> DataFrame:
     event time (NULL: still holds). Copies count once; of updates with the same
     event time the one with the larger id wins. The winners are found with a
     partial aggregate, so copies and ties fold before titles are brought together.
+    Updates are put in order by title and UTC month, so the work of one task does
+    not grow with a title's history; the last of a month ends where the title's
+    next month with updates begins.
     """
+    month = F.trunc(utc_date("updated_at"), "month")
     winner = F.max(F.struct("update_id", *RATING_VALUES)).alias("_w")
-    moments = updates.groupBy("tconst", "updated_at").agg(winner)
-    following = F.lead("updated_at").over(Window.partitionBy("tconst").orderBy("updated_at"))
-    return moments.select(
-        "tconst", F.col("updated_at").alias("valid_from"), following.alias("valid_to"), *(F.col(f"_w.{c}").alias(c) for c in RATING_VALUES)
+    moments = updates.groupBy("tconst", "updated_at").agg(winner).withColumn("_month", month)
+    following = F.lead("updated_at").over(Window.partitionBy("tconst", "_month").orderBy("updated_at"))
+    starts = updates.groupBy(F.col("tconst").alias("_title"), month.alias("_of")).agg(F.min("updated_at").alias("_start"))
+    next_start = F.lead("_start").over(Window.partitionBy("_title").orderBy("_of"))
+    months = starts.select("_title", "_of", next_start.alias("_next"))
+    same_month = F.col("tconst").eqNullSafe(F.col("_title")) & F.col("_month").eqNullSafe(F.col("_of"))
+    return moments.withColumn("_following", following).join(months, same_month).select(
+        "tconst",
+        F.col("updated_at").alias("valid_from"),
+        F.coalesce("_following", "_next").alias("valid_to"),
+        *(F.col(f"_w.{c}").alias(c) for c in RATING_VALUES),
     )
 
 
