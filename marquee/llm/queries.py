@@ -11,7 +11,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontaminate, exact_dedup, identifiers, language, near_dedup, packing, quality, token_files
+from marquee.llm import (
+    decontaminate,
+    exact_dedup,
+    filter_audit,
+    identifiers,
+    language,
+    near_dedup,
+    packing,
+    quality,
+    token_files,
+)
 from marquee.operators.join import shared_folder
 from marquee.llm.tokens import tokenizer_spec
 
@@ -61,3 +71,8 @@ def quality_scores_job(spark: SparkSession, root: str) -> DataFrame:
 def identifiers_job(spark: SparkSession, root: str) -> DataFrame:
     """Personal identifiers of each document: counts, digest and spans."""
     return identifiers.identifier_counts(identifiers.find_identifiers(table(spark, root, "documents")))
+
+
+def filter_interactions_job(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, by language."""
+    return filter_audit.filter_interactions(table(spark, root, "documents"), table(spark, root, "labels"))
