@@ -21,6 +21,7 @@ from marquee.llm import (
     packing,
     quality,
     token_files,
+    vector_search,
 )
 from marquee.operators.join import shared_folder
 from marquee.llm.tokens import tokenizer_spec
@@ -76,3 +77,8 @@ def identifiers_job(spark: SparkSession, root: str) -> DataFrame:
 def filter_interactions_job(spark: SparkSession, root: str) -> DataFrame:
     """What five text filters remove in each of their 120 orders, by language."""
     return filter_audit.filter_interactions(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def top_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others."""
+    return vector_search.exact_top_k(table(spark, root, "embeddings"))
