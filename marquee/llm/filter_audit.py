@@ -20,6 +20,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.storage import store
+
 AUDIT_SCHEMA = (
     "part string, filter_order string, step int, kept long, removed long, redundant long, unique_fails long, "
     "good_lost long, toxic_lost long, shapley long"
@@ -65,7 +67,7 @@ def failure_masks(docs: DataFrame, labels: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.col("toxic") == 1), F.lit(False)).alias("toxic"),
     )
     kinds = ["part", "mask", "good", "toxic"]
-    rows = marked.join(known, "doc_id", "left").na.fill(False, ["good", "toxic"])
+    rows = store(marked, "failures").join(known, "doc_id", "left").na.fill(False, ["good", "toxic"])
     order = F.struct(F.col("doc_id").isNull(), "doc_id", *kinds)
     firsts = rows.groupBy("digest").agg(F.min(order).alias("first")).select("first.*")
     every, first = (df.groupBy(*kinds).agg(F.count("*").alias("n")) for df in (rows, firsts))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
 from marquee.llm.storage import store, without
+from marquee.llm.tokens import blocks, text_rows
 
 BANDS, ROWS, BITS = 32, 4, 2
 MINIMA = BANDS * ROWS
@@ -31,7 +32,7 @@ LANES = 0x5555_5555_5555_5555
 SKETCH_SCHEMA = "doc_id long, n_shingles long, content binary, signature array<long>, bands array<long>"
 
 
-def shingle_hashes(text: str | None, width: int, known: dict[bytes, int]):
+def shingle_hashes(text: str, width: int, known: dict[bytes, int]):
     """Sorted distinct 64-bit hashes of the text's ``width``-word shingles.
 
     Words are separated by space and the characters 9 to 13, and A-Z count as
@@ -41,7 +42,7 @@ def shingle_hashes(text: str | None, width: int, known: dict[bytes, int]):
     import numpy as np
     import xxhash
 
-    words = (text or "").encode().lower().split()
+    words = text.encode().lower().split()
     if len(known) > 500_000:
         known.clear()
     for w in words:
@@ -69,10 +70,10 @@ def sketches(docs: DataFrame, width: int = 5) -> DataFrame:
         known: dict[bytes, int] = {}
         factors = np.random.default_rng(20).integers(1, 2**63, (1, MINIMA), dtype=np.uint64) | np.uint64(1)
         shifts = np.arange(0, 64, BITS, dtype=np.uint64)
-        for batch in batches:
+        for block in blocks(text_rows(batches), 1):
             out = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                hashes = shingle_hashes(text.as_py(), width, known)
+            for doc_id, text in block:
+                hashes = shingle_hashes(text, width, known)
                 if not len(hashes):
                     out.append((doc_id, 0, None, None, None))
                     continue
@@ -94,8 +95,7 @@ def sketches(docs: DataFrame, width: int = 5) -> DataFrame:
                 )
             types = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
             names = ("doc_id", "n_shingles", "content", "signature", "bands")
-            columns = zip(*out) if out else ((),) * len(types)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sketch, SKETCH_SCHEMA)
 
@@ -108,10 +108,11 @@ def shingle_sets(docs: DataFrame, width: int = 5) -> DataFrame:
         import pyarrow as pa
 
         known: dict[bytes, int] = {}
-        for batch in batches:
-            sets = [shingle_hashes(t.as_py(), width, known).view(np.int64) for t in batch.column(1)]
-            column = pa.array(sets, pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), column], names=["doc_id", "shingles"])
+        for block in blocks(text_rows(batches), 1):
+            ids, texts = zip(*block)
+            sets = [shingle_hashes(t, width, known).view(np.int64) for t in texts]
+            columns = [pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "shingles"])
 
     slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return slim.mapInArrow(collect, "doc_id long, shingles array<long>")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import store
-from marquee.llm.tokens import blocks, text_encoder
+from marquee.llm.tokens import blocks, text_encoder, text_rows
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length int, ids binary, task int, nth long"
 RUN_SCHEMA = "length int, low long, high long, first_sequence long, offsets array<int>"
@@ -43,29 +43,27 @@ def token_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int = 1024)
 
         task, encoder = TaskContext.get().partitionId(), text_encoder(spec)
         seen: dict[int, int] = defaultdict(int)
-        for batch in batches:
-            rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-            for block in blocks(rows, 1):
-                out = []
-                for (doc_id, _), ids in zip(block, encoder.encode([t or "" for _, t in block])):
-                    ids += end
-                    n = len(ids) // 4
-                    first = n % capacity or min(n, capacity)
-                    for piece, stop in enumerate(range(first, n + 1, capacity)):
-                        start = stop - capacity if piece else 0
-                        length = stop - start
-                        out.append((doc_id, piece, start, length, ids[4 * start : 4 * stop], task, seen[length]))
-                        seen[length] += 1
-                columns = zip(*out)
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int64())
-                names = ("doc_id", "piece", "start", "length", "ids", "task", "nth")
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+        for block in blocks(text_rows(batches), 1):
+            out = []
+            for (doc_id, _), ids in zip(block, encoder.encode([t for _, t in block])):
+                ids += end
+                n = len(ids) // 4
+                first = n % capacity or min(n, capacity)
+                for piece, stop in enumerate(range(first, n + 1, capacity)):
+                    start = stop - capacity if piece else 0
+                    length = stop - start
+                    out.append((doc_id, piece, start, length, ids[4 * start : 4 * stop], task, seen[length]))
+                    seen[length] += 1
+            columns = zip(*out)
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int64())
+            names = ("doc_id", "piece", "start", "length", "ids", "task", "nth")
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return store(slim.mapInArrow(cut, PIECE_SCHEMA), "token-pieces")
 
 
-def assign_sequences(pieces: DataFrame, capacity: int = 1024, groups: int = 64) -> DataFrame:
+def assign_sequences(pieces: DataFrame, capacity: int = 1024, groups: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have ``length``, ``task`` and ``nth``.
 
     Within a sequence the pieces lie side by side from offset 0. Pieces of one
@@ -86,7 +84,7 @@ def assign_sequences(pieces: DataFrame, capacity: int = 1024, groups: int = 64)
         .where((F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
         .withColumn("sequence_id", F.col("first_sequence") + F.floor(at / F.size("offsets")))
         .withColumn("offset", F.get("offsets", (at % F.size("offsets")).cast("int")).cast("long"))
-        .drop("task", "nth", "base", "rank", "low", "high", "first_sequence", "offsets")
+        .select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
     )
 
 
@@ -100,16 +98,17 @@ def packed_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int = 1024)
     return placed.withColumn("length", F.col("length").cast("long"))
 
 
-def plan(by_length: dict[int, int], capacity: int, groups: int = 64, small: float = 1 / 8) -> list[Config]:
-    """Configurations that place every piece, from the number of pieces of each length."""
-    large = sorted(((n, c) for n, c in by_length.items() if c and n > capacity * small), reverse=True)
-    rest = sorted(((n, c) for n, c in by_length.items() if c and n <= capacity * small), reverse=True)
-    tries = []
-    for k in {groups, max(1, len(large))}:  # the second gives each length a group of its own
-        members = group_lengths(large, k) if k == groups else [[run] for run in large]
-        placed = substitute(configurations([(m[0][0], sum(c for _, c in m)) for m in members], capacity), members)
-        tries.append(best_fit(placed, rest, capacity))
-    return min(tries, key=lambda configs: sum(times for _, times in configs))
+def plan(by_length: dict[int, int], capacity: int, groups: int = 1024, small: float = 1 / 4) -> list[Config]:
+    """Configurations that place every piece, from the number of pieces of each length.
+
+    With fewer groups the sizes are rounded more coarsely: planning is faster,
+    and small pieces have to fill more of the room that rounding leaves.
+    """
+    runs = sorted(((n, c) for n, c in by_length.items() if c), reverse=True)
+    members = group_lengths([run for run in runs if run[0] > capacity * small], groups)
+    sizes = [(group[0][0], sum(c for _, c in group)) for group in members]
+    placed = substitute(configurations(sizes, capacity), members)
+    return best_fit(placed, [run for run in runs if run[0] <= capacity * small], capacity)
 
 
 def group_lengths(lengths: list[tuple[int, int]], k: int) -> list[list[tuple[int, int]]]:

@@ -30,14 +30,18 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
-def release(spark: SparkSession) -> int:
-    """Delete the tables that ``store`` wrote in this process; returns how many.
+def made() -> int:
+    """How many tables ``store`` has written in this process and not deleted."""
+    return len(_made)
 
-    Call it once the results that read them have been written.
+
+def release(spark: SparkSession, tables: slice = slice(None)) -> int:
+    """Delete tables that ``store`` wrote in this process; returns how many.
+
+    ``tables`` chooses among them in the order of writing. Call it once the
+    results that read them have been written.
     """
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    n = 0
-    while _made:
-        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
-        n += bool(path.getFileSystem(conf).delete(path, True))
-    return n
+    paths = [jvm.org.apache.hadoop.fs.Path(p) for p in _made[tables]]
+    del _made[tables]
+    return sum(bool(path.getFileSystem(conf).delete(path, True)) for path in paths)

@@ -13,7 +13,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tokens import blocks, text_encoder
+from marquee.operators.join import bounded_broadcast
+from marquee.llm.tokens import blocks, text_encoder, text_rows
 
 FILE_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens int, ids array<int>"
 
@@ -41,24 +42,22 @@ def write_token_files(
 
         part, encoder, start = TaskContext.get().partitionId(), text_encoder(spec), 0
         end = end_id.to_bytes(4, "little")
-        for batch in batches:
-            rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-            for block in blocks(rows, 1):
-                encoded = [ids + end for ids in encoder.encode([t or "" for _, t in block])]
-                n = np.array([len(ids) // 4 for ids in encoded], np.int32)
-                stops = np.cumsum(n)
-                flat = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([doc_id for doc_id, _ in block], pa.int64()),
-                        pa.array(np.full(len(block), part, np.int32)),
-                        pa.array(start + stops - n),
-                        pa.array(n),
-                        pa.ListArray.from_arrays(np.append(0, stops).astype(np.int32), flat),
-                    ],
-                    names=["doc_id", "part", "start_in_part", "n_tokens", "ids"],
-                )
-                start += int(stops[-1])
+        for block in blocks(text_rows(batches), 1):
+            encoded = [ids + end for ids in encoder.encode([t for _, t in block])]
+            n = np.array([len(ids) // 4 for ids in encoded], np.int32)
+            stops = np.cumsum(n)
+            flat = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([doc_id for doc_id, _ in block], pa.int64()),
+                    pa.array(np.full(len(block), part, np.int32)),
+                    pa.array(start + stops - n),
+                    pa.array(n),
+                    pa.ListArray.from_arrays(np.append(0, stops).astype(np.int32), flat),
+                ],
+                names=["doc_id", "part", "start_in_part", "n_tokens", "ids"],
+            )
+            start += int(stops[-1])
 
     slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = slim.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -77,13 +76,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids, from the files.
 
     Starts add a file's total to the running sum that each file holds, so only
-    one row per file is summed up. Unselected columns are not read.
+    one row per file is summed up, and joined without moving the ids.
+    Unselected columns are not read.
     """
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
     totals = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    return files.join(bases, "part").select(
+    return files.join(bounded_broadcast(bases), "part").select(
         "doc_id", (F.col("base") + F.col("start_in_part")).alias("start"), F.col("n_tokens").cast("long"), "ids"
     )
 

@@ -30,14 +30,15 @@ class TextEncoder(dict):
     A part is white space followed by a word. BPE tokenizers that split a text
     before its white space never merge across that border, so a text's ids are
     the ids of its parts in a row. Words repeat, so most parts are looked up.
-    ``max_known`` bounds the memory of one worker, not the texts.
+    ``max_known`` bounds the memory of one worker, not the texts: parts that
+    have not come up for as many new ones are forgotten.
 
     Nearly all new parts are a word of Latin letters with marks after it. The
     tokenizers split between the two as well, so they are remembered apart, and
     the word goes straight to the BPE model. Other parts are encoded in full.
     """
 
-    def __init__(self, spec: str, max_known: int = 1_500_000):
+    def __init__(self, spec: str, max_known: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
@@ -47,14 +48,19 @@ class TextEncoder(dict):
         self._lower = self._in_full("A") == self._in_full("a")
         self._space = "" if self._in_full(" a") == self._in_full("a") else byte_letters(" ")
         self._max_known = max_known
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self) > self._max_known:
+            self._older = dict(self)
             self.clear()
         return [b"".join(map(self.__getitem__, _PARTS.findall(t))) for t in texts]
 
     def __missing__(self, part: str) -> bytes:
+        if ids := self._older.get(part):
+            self[part] = ids
+            return ids
         plain = _PLAIN.fullmatch(part)
         if not plain:
             ids = self._in_full(part)
@@ -96,12 +102,26 @@ def text_encoder(spec: str) -> TextEncoder:
     return TextEncoder(spec)
 
 
+def text_rows(batches: Iterable) -> Iterator[tuple]:
+    """(id, text) of Arrow batches one by one, null texts as empty ones.
+
+    A batch can hold 64 MB of text; each text becomes a string only when its
+    turn comes, and Arrow gives back a batch's memory once it has been read.
+    """
+    import pyarrow as pa
+
+    for batch in batches:
+        yield from ((i.as_py(), t.as_py() or "") for i, t in zip(batch.column(0), batch.column(1)))
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def blocks(rows: Iterable[tuple], text_at: int, max_chars: int = 2_000_000) -> Iterator[list[tuple]]:
     """Group rows so that a block holds about ``max_chars`` characters of text, one row at least."""
     block, chars = [], 0
     for row in rows:
         block.append(row)
-        chars += len(row[text_at] or "")
+        chars += len(row[text_at])
         if chars >= max_chars:
             yield block
             block, chars = [], 0
