@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.llm import decontaminate, exact_dedup, near_dedup, packing, quality
 from marquee.llm.queries import table
-from marquee.llm.storage import store
+from marquee.llm.storage import made, release, store
 from marquee.llm.tokens import tokenizer_spec
 
 
@@ -50,8 +50,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents under ``root``."""
-    docs = table(spark, root, "documents")
+    """Apply all stages to the documents under ``root``.
+
+    Once a stage's result is written, the tables behind it are deleted.
+    """
+    docs, before = table(spark, root, "documents"), made()
     for name, stage in STAGES:
         docs = store(stage(spark, docs, root), name)
+        release(spark, slice(before, -1))
     return docs
