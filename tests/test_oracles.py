@@ -9,7 +9,9 @@ import pytest
 from marquee.plans import catalog as cq
 from marquee.plans import ingest as iq
 from marquee.plans import models as mq
+from marquee.plans import rating_timeline as tq
 from marquee.plans import ratings as rq
+from marquee.plans import series as eq
 from tests.helpers import assert_matches_sql, duck
 
 CASES = {
@@ -43,6 +45,9 @@ CASES = {
     "orphan_ratings": (rq.orphan_ratings_job, rq.ORPHAN_RATINGS_SQL),
     "duplicate_rating_ids": (rq.duplicate_rating_ids_job, rq.DUPLICATE_RATING_IDS_SQL),
     "daily_update_counts": (rq.daily_update_counts_job, rq.DAILY_UPDATE_COUNTS_SQL),
+    "rating_as_known": (tq.rating_as_known_job, tq.RATING_AS_KNOWN_SQL),
+    "rating_turning_points": (tq.rating_turning_points_job, tq.RATING_TURNING_POINTS_SQL),
+    "series_running": (eq.series_running_job, eq.SERIES_RUNNING_SQL),
     "assemble_features": (mq.assemble_features_job, mq.ASSEMBLE_FEATURES_SQL),
     "linreg_fit": (mq.linreg_fit_job, mq.LINREG_FIT_SQL),
     "linreg_predict": (mq.linreg_predict_job, mq.LINREG_PREDICT_SQL),
