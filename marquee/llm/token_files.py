@@ -26,13 +26,15 @@ def write_token_files(
     end_id: int,
     row_group_bytes: int = 32 << 20,
     page_bytes: int = 256 << 10,
+    max_known: int = 750_000,
 ) -> None:
     """Encode ``doc_id`` and ``text`` of ``docs`` and write them to the new folder ``path``.
 
     A document's ids are those of its text (null or empty: none) and
     ``end_id``. The texts are range-partitioned by ``doc_id`` before encoding,
     so each file holds a range and is encoded by one task; repeated or null
-    ids (these come first) are kept.
+    ids (these come first) are kept. A worker remembers at most twice
+    ``max_known`` parts of texts, at about 200 bytes each; fewer take more time.
     """
 
     def encode(batches: Iterator) -> Iterator:
@@ -40,7 +42,7 @@ def write_token_files(
         import pyarrow as pa
         from pyspark import TaskContext
 
-        part, encoder, start = TaskContext.get().partitionId(), text_encoder(spec), 0
+        part, encoder, start = TaskContext.get().partitionId(), text_encoder(spec, max_known), 0
         end = end_id.to_bytes(4, "little")
         for block in blocks(text_rows(batches), 1):
             encoded = [ids + end for ids in encoder.encode([t for _, t in block])]

@@ -97,9 +97,9 @@ def byte_letters(text: str) -> str:
 
 
 @functools.lru_cache(maxsize=2)
-def text_encoder(spec: str) -> TextEncoder:
+def text_encoder(spec: str, max_known: int = 400_000) -> TextEncoder:
     """The encoder of this worker process, shared by the tasks that it runs one after another."""
-    return TextEncoder(spec)
+    return TextEncoder(spec, max_known)
 
 
 def text_rows(batches: Iterable) -> Iterator[tuple]:
