@@ -26,14 +26,14 @@ def write_token_files(
     end_id: int,
     row_group_bytes: int = 32 << 20,
     page_bytes: int = 256 << 10,
-    max_known: int = 750_000,
+    max_known: int = 1_500_000,
 ) -> None:
     """Encode ``doc_id`` and ``text`` of ``docs`` and write them to the new folder ``path``.
 
     A document's ids are those of its text (null or empty: none) and
     ``end_id``. The texts are range-partitioned by ``doc_id`` before encoding,
     so each file holds a range and is encoded by one task; repeated or null
-    ids (these come first) are kept. A worker remembers at most twice
+    ids (these come first) are kept. A worker remembers at most
     ``max_known`` parts of texts, at about 200 bytes each; fewer take more time.
     """
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import struct
@@ -30,15 +31,15 @@ class TextEncoder(dict):
     A part is white space followed by a word. BPE tokenizers that split a text
     before its white space never merge across that border, so a text's ids are
     the ids of its parts in a row. Words repeat, so most parts are looked up.
-    ``max_known`` bounds the memory of one worker, not the texts: parts that
-    have not come up for as many new ones are forgotten.
+    ``max_known`` bounds the memory of one worker, not the texts: beyond it,
+    the half of the parts that was learned first is forgotten.
 
     Nearly all new parts are a word of Latin letters with marks after it. The
     tokenizers split between the two as well, so they are remembered apart, and
     the word goes straight to the BPE model. Other parts are encoded in full.
     """
 
-    def __init__(self, spec: str, max_known: int = 400_000):
+    def __init__(self, spec: str, max_known: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
@@ -48,19 +49,15 @@ class TextEncoder(dict):
         self._lower = self._in_full("A") == self._in_full("a")
         self._space = "" if self._in_full(" a") == self._in_full("a") else byte_letters(" ")
         self._max_known = max_known
-        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self) > self._max_known:
-            self._older = dict(self)
-            self.clear()
+            for part in list(itertools.islice(self, len(self) // 2)):
+                del self[part]
         return [b"".join(map(self.__getitem__, _PARTS.findall(t))) for t in texts]
 
     def __missing__(self, part: str) -> bytes:
-        if ids := self._older.get(part):
-            self[part] = ids
-            return ids
         plain = _PLAIN.fullmatch(part)
         if not plain:
             ids = self._in_full(part)
@@ -97,7 +94,7 @@ def byte_letters(text: str) -> str:
 
 
 @functools.lru_cache(maxsize=2)
-def text_encoder(spec: str, max_known: int = 400_000) -> TextEncoder:
+def text_encoder(spec: str, max_known: int = 800_000) -> TextEncoder:
     """The encoder of this worker process, shared by the tasks that it runs one after another."""
     return TextEncoder(spec, max_known)
 
