@@ -177,4 +177,5 @@ def identifier_counts(found: DataFrame) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
 
     digest = F.sha2(span_text(fixed).cast("binary"), 256).alias("base_sha256")
-    return found.select("doc_id", *map(of, KINDS), digest, span_text(F.col("spans")).alias("spans"))
+    kinds = [kind for kind in KINDS if kind != "context"]
+    return found.select("doc_id", *map(of, kinds), digest, span_text(F.col("spans")).alias("spans"), of("context"))

@@ -32,7 +32,8 @@ def vocabulary_model(name: str = "piece_bpe_32k.model", folder: str | None = Non
 
 def words_of(text: str | None) -> list[str]:
     """Runs of letters in lower case."""
-    return _WORDS.findall((text or "").lower())
+    found = _WORDS.findall((text or "").lower())
+    return [w for w in found if w.isalpha() or any(map(str.isalpha, w))]  # signs such as ½ are no letters
 
 
 def piece_counts(labelled: DataFrame, model: bytes) -> DataFrame:

@@ -12,3 +12,7 @@ def test_rare_languages_are_learned_from_large_tables(spark):
     found = language.identify_languages(docs, language.vocabulary_model(), max_learned=100)
     right = found.where("held_out").join(docs, "doc_id").where("lang_pred = lang").groupBy("lang").count().collect()
     assert {r.lang for r in right} == {"en", "xx"}
+
+
+def test_signs_are_no_letters():
+    assert language.words_of("½ 10² ① kg½ é") == ["kg½", "é"]
