@@ -27,35 +27,41 @@ def updates_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return r.parquet(folder)
 
 
-def start_dedup(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each update once to a Parquet table, by batch and UTC event day.
+def append_updates(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Add a micro-batch's updates to a Parquet table by batch and UTC event day, each update once.
 
     Copies of an update are equal in every column, so one batch's copies fold
     in a ``distinct``, and earlier ones are found among the stored updates of
     the same event days. A replayed batch overwrites its own folder.
     """
+    new = batch.distinct().withColumn("day", utc_date("updated_at"))
+    if batch_id:
+        days = [r.day for r in new.select("day").distinct().collect()]
+        stored = stored_updates(batch.sparkSession, table_path).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+        new = new.join(stored.select("day", "update_id"), ["day", "update_id"], "left_anti")
+    new.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{table_path}/batch_id={batch_id}")
+
+
+def start_dedup(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each update once to a Parquet table (``append_updates``)."""
     base = table_path.rstrip("/")
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct().withColumn("day", utc_date("updated_at"))
-        if batch_id:
-            days = [r.day for r in new.select("day").distinct().collect()]
-            stored = _stored_updates(batch.sparkSession, base).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-            new = new.join(stored.select("day", "update_id"), ["day", "update_id"], "left_anti")
-        new.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{base}/batch_id={batch_id}")
+        append_updates(batch, batch_id, base)
 
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_new)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 
 
-def _stored_updates(spark: SparkSession, table_path: str) -> DataFrame:
+def stored_updates(spark: SparkSession, table_path: str) -> DataFrame:
+    """Stored updates with the batch that brought them and their event day."""
     schema = T.StructType([*RATING_UPDATES_SCHEMA.fields, T.StructField("batch_id", T.IntegerType()), T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(table_path)
 
 
 def read_dedup(spark: SparkSession, table_path: str) -> DataFrame:
-    return _stored_updates(spark, table_path).select(*RATING_UPDATES_SCHEMA.names)
+    return stored_updates(spark, table_path).select(*RATING_UPDATES_SCHEMA.names)
 
 
 def read_per_day(spark: SparkSession, table_path: str) -> DataFrame:

@@ -50,28 +50,34 @@ def read_ingested_titles(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(TITLE_SCHEMA).parquet(table_path).select(*TITLE_SCHEMA.names)
 
 
-_LINE = ["source_file", "line_no"]
+#: A delivered line's place: of a title's lines, the last one by file name and line number counts.
+LINE_POSITION = ["source_file", "line_no"]
 
 
-def start_title_deliveries(files: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Store the title records of arriving files in ``{folder}/titles`` and their bad lines in ``{folder}/bad``.
+def store_deliveries(files: DataFrame, batch_id: int, folder: str) -> None:
+    """Store the title records of a batch of files in ``{folder}/titles`` and their bad lines in ``{folder}/bad``.
 
     A line is bad if it is malformed or names no title. Of a title's lines in
     one batch the last one by file name and line number is stored. A replayed
     batch overwrites its own folders.
     """
+    paths = [r.path for r in files.collect()]  # names of new files, not their contents
+    if not paths:
+        return
+    lines = classify_lines(numbered_lines(files.sparkSession, paths))
+    parsed = lines.select(*LINE_POSITION, "line", "malformed", *parse_clean(F.col("line")))
+    bad = F.col("malformed") | F.col("tconst").isNull()
+    last = latest_per_key(parsed.where(~bad), "tconst", LINE_POSITION, [*LINE_POSITION, *TITLE_SCHEMA.names[1:]])
+    last.write.mode("overwrite").parquet(f"{folder}/titles/batch_id={batch_id}")
+    parsed.where(bad).select(*LINE_POSITION, "line").write.mode("overwrite").parquet(f"{folder}/bad/batch_id={batch_id}")
+
+
+def start_title_deliveries(files: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Store the records and bad lines of arriving title files (``store_deliveries``)."""
     base = folder.rstrip("/")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        paths = [r.path for r in batch.collect()]  # names of new files, not their contents
-        if not paths:
-            return
-        lines = classify_lines(numbered_lines(batch.sparkSession, paths))
-        parsed = lines.select(*_LINE, "line", "malformed", *parse_clean(F.col("line")))
-        bad = F.col("malformed") | F.col("tconst").isNull()
-        last = latest_per_key(parsed.where(~bad), "tconst", _LINE, [*_LINE, *TITLE_SCHEMA.names[1:]])
-        last.write.mode("overwrite").parquet(f"{base}/titles/batch_id={batch_id}")
-        parsed.where(bad).select(*_LINE, "line").write.mode("overwrite").parquet(f"{base}/bad/batch_id={batch_id}")
+        store_deliveries(batch, batch_id, base)
 
     w = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     w = w.trigger(availableNow=True) if available_now else w
@@ -91,7 +97,7 @@ def refresh_titles(titles: DataFrame, folder: str, out_path: str) -> DataFrame:
     """
     spark = titles.sparkSession
     delivered = spark.read.parquet(f"{folder.rstrip('/')}/titles")
-    last = latest_per_key(delivered, "tconst", _LINE, TITLE_SCHEMA.names[1:])
+    last = latest_per_key(delivered, "tconst", LINE_POSITION, TITLE_SCHEMA.names[1:])
     kept = titles.select(*TITLE_SCHEMA.names).join(last.select("tconst"), "tconst", "left_anti")
     kept.unionByName(last).write.mode("errorifexists").parquet(out_path)
     return spark.read.schema(TITLE_SCHEMA).parquet(out_path)
