@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -65,32 +65,33 @@ def format_conversations(rows: DataFrame, template: ChatTemplate = ChatTemplate(
     order is valid. A refused order is reported, not dropped. A conversation is
     one training example and has to fit in a row.
     """
-    turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    grouped = rows.select("conv_id", "turn", role.alias("role"), text.alias("text")).groupBy("conv_id").agg(turns.alias("turns"))
-    parts = F.flatten(F.transform("turns", lambda t: _parts(t, template)))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int,loss:boolean>>").alias("done"))
-
-    def place(state: Column, part: Column) -> Column:
-        size = F.length(part.text)
-        segment = F.struct(state.at.alias("start"), size.alias("length"), part.loss.alias("loss"))
-        return F.struct((state.at + size).alias("at"), F.concat(state.done, F.array(segment)).alias("done"))
-
-    return grouped.withColumn("parts", parts).select(
+    rows = rows.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+    earlier = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
+    size = reduce(Column.__add__, [F.length(part) for part, _ in _parts(rows, template)])
+    placed = rows.withColumn("size", size).withColumn("start", F.coalesce(F.sum("size").over(earlier), F.lit(0)).cast("int"))
+    turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "start")))
+    return placed.groupBy("conv_id").agg(turns.alias("turns")).select(
         "conv_id",
-        F.array_join(F.transform("parts", lambda p: p.text), "").alias("formatted"),
-        F.aggregate("parts", nothing, place, lambda state: state.done).alias("segments"),
+        F.array_join(F.transform("turns", lambda t: F.concat(*[part for part, _ in _parts(t, template)])), "").alias("formatted"),
+        F.flatten(F.transform("turns", lambda t: _segments(t, template))).alias("segments"),
         _first_refused(F.transform("turns", lambda t: t.role), template).alias("first_bad_turn"),
     )
 
 
-def _parts(turn: Column, template: ChatTemplate) -> Column:
-    def part(text: Column, loss: Column) -> Column:
-        return F.struct(text.alias("text"), loss.alias("loss"))
+def _parts(turn: DataFrame | Column, template: ChatTemplate) -> list[tuple[Column, Column]]:
+    """The three texts that make up a turn, each with its loss flag."""
+    before = F.concat(F.lit(template.open), escape(turn["role"], template), F.lit(template.close))
+    learned = turn["role"].isin(*template.learned)
+    return [(before, F.lit(False)), (escape(turn["text"], template), learned), (F.lit(template.end), F.lit(False))]
 
-    before = F.concat(F.lit(template.open), escape(turn.role, template), F.lit(template.close))
-    learned = turn.role.isin(*template.learned)
-    return F.array(part(before, F.lit(False)), part(escape(turn.text, template), learned), part(F.lit(template.end), F.lit(False)))
+
+def _segments(turn: Column, template: ChatTemplate) -> Column:
+    start, segments = turn["start"], []
+    for part, loss in _parts(turn, template):
+        segments.append(F.struct(start.alias("start"), F.length(part).alias("length"), loss.alias("loss")))
+        start = start + F.length(part)
+    return F.array(*segments)
 
 
 def _first_refused(roles: Column, template: ChatTemplate) -> Column:
@@ -122,9 +123,17 @@ def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
 
 
 def learned_text(formatted: Column, segments: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """All text under the loss flags, unescaped, nothing between its segments."""
-    pieces = F.transform(F.filter(segments, lambda s: s.loss), lambda s: F.substr(formatted, s.start + 1, s.length))
-    return unescape(F.array_join(pieces, ""), template)
+    """All text under the loss flags, unescaped, nothing between its segments.
+
+    A turn has three segments, the text in the middle. It is cut out of its own
+    turn, as finding a position in the whole conversation means reading up to it.
+    """
+
+    def learned(turn: Column, i: Column) -> Column:
+        before, text = F.get(segments, i * 3), F.get(segments, i * 3 + 1)
+        return F.when(text.loss, F.substr(turn, before.length + 1, text.length)).otherwise("")
+
+    return unescape(F.array_join(F.transform(F.split(formatted, "\\Q" + template.end + "\\E"), learned), ""), template)
 
 
 def conversation_digests(rows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
