@@ -1,11 +1,13 @@
 """Personal identifiers: fixed patterns, and further ones learned from their contexts.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-their form. They are also the seeds of a bootstrap: the words before a seed are
-a lexical pattern, a pattern that mostly precedes known identifiers is trusted,
-and what trusted patterns precede is believed in turn. Spark scores this graph
-of patterns and instances in a few passes; identifiers of unseen form that
-trusted patterns introduce are added to the result.
+their form. They are also the seeds of a bootstrap, together with long
+hexadecimal values that a label assigns, the usual form of credentials. What
+stands before a seed is a lexical pattern: its label, as in ``token = "``, or
+else the two words before it. A pattern that mostly precedes known identifiers
+is trusted, and what trusted patterns precede is believed in turn. Spark scores
+this graph of patterns and instances in a few passes; identifiers of unseen
+form that trusted patterns introduce are added to the result.
 """
 
 from __future__ import annotations
@@ -28,6 +30,13 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A token with a digit, at most 40 characters on each side of it.
 _TOKEN = re.compile(r"[0-9]\S{0,40}")
 _TRIM = "\"'.,;:!?()[]{}<>|*#$%&"
+#: A label that assigns what follows it, before a value and at the start of a token that holds both.
+_LABEL = re.compile(r"""([^\W\d_][\w-]*)["']?\s*[=:]\s*["']?$""")
+_ASSIGNED = re.compile(r"""[^\W\d_][\w-]*["']?[=:]["']?(?!/)""")
+#: Credentials: hexadecimal values of 128, 160 or 256 bits.
+_CREDENTIAL = re.compile(r"(?=.*[0-9])(?=.*[A-Fa-f])(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{64})")
+#: Labels of published digests, whose values have the same form as credentials.
+_DIGESTS = frozenset(["checksum", "commit", "digest", "etag", "hash", "md5", "revision", "sha1", "sha256"])
 
 SPAN_SCHEMA = "doc_id long, spans array<struct<kind:string,start:int,end:int,pattern:string,instance:string>>"
 
@@ -78,6 +87,9 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[i
         start, stop = m.span()
         while start and m.start() - start < 40 and not text[start - 1].isspace():
             start -= 1
+        start += len(text[start:stop]) - len(text[start:stop].lstrip(_TRIM))
+        label = _ASSIGNED.match(text, start, stop)
+        start = label.end() if label else start
         token = text[start:stop]
         start += len(token) - len(token.lstrip(_TRIM))
         end = start + len(token.strip(_TRIM))
@@ -88,15 +100,32 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[i
             yield start, end
 
 
+def context(text: str, start: int) -> str:
+    """The pattern before a value: the label that assigns it and ``=``, or else the two words before it."""
+    before = text[max(0, start - 60) : start].lower()
+    label = _LABEL.search(before)
+    return f"{label[1]} =" if label else " ".join(before.split()[-2:])
+
+
+def is_credential(pattern: str, value: str) -> bool:
+    """Whether a label other than that of a digest assigns a value in the form of a credential."""
+    return pattern.endswith(" =") and pattern[:-2] not in _DIGESTS and _CREDENTIAL.fullmatch(value) is not None
+
+
 def mentions(docs: DataFrame) -> DataFrame:
-    """Per document its identifiers and other candidates (kind null), each with the two words before it."""
+    """Per document its identifiers and other candidates, each with the pattern before it.
+
+    Candidates have the kind null, or "credential" if they are seeds as well.
+    """
 
     def find(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         def row(text: str, kind: str | None, start: int, end: int) -> dict:
-            words = text[max(0, start - 60) : start].lower().split()[-2:]
-            return {"kind": kind, "start": start, "end": end, "pattern": " ".join(words), "instance": text[start:end]}
+            pattern, value = context(text, start), text[start:end]
+            if kind is None and is_credential(pattern, value):
+                kind = "credential"
+            return {"kind": kind, "start": start, "end": end, "pattern": pattern, "instance": value}
 
         names = ("kind", "start", "end", "pattern", "instance")
         kinds = (pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string())
@@ -150,14 +179,14 @@ def find_identifiers(docs: DataFrame, rounds: int = 3, min_seeds: int = 3, trust
     flat = found.select("doc_id", F.inline("spans"))
     trusted = trusted_patterns(flat, rounds, min_seeds, trust)
     discovered = (
-        flat.where("kind is null")
+        flat.where("kind is null or kind = 'credential'")
         .join(trusted, "pattern")
         .select("doc_id", F.struct(F.lit("context").alias("kind"), "start", "end").alias("span"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("span")).alias("more"))
     )
     known = F.transform(
-        F.filter("spans", lambda s: s.kind.isNotNull()),
+        F.filter("spans", lambda s: s.kind.isin(*KINDS)),
         lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")),
     )
     both = found.select("doc_id", known.alias("known")).join(store(discovered, "discovered"), "doc_id", "left")
