@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.join import bounded_broadcast
+
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -56,21 +58,20 @@ def quantiles_by(
     probabilities: Sequence[float],
     names: Sequence[str],
     count_name: str,
-    relative_error: float = 0.001,
 ) -> DataFrame:
-    """Exact non-NULL count and approximate quantiles per group.
+    """Non-NULL count and quantiles per group: the smallest value that covers each share of the group.
 
-    ``percentile_approx`` keeps a bounded Greenwald-Khanna sketch per group and
-    merges sketches across partitions, so memory does not grow with the group.
-    Its rank error is at most ``relative_error`` times the group size.
+    Rows are first counted by group and value, so what is put in order per group
+    are its different values, few for whole numbers such as runtimes.
     """
-    accuracy = max(1, int(round(1.0 / relative_error)))
-    q = F.percentile_approx(value, list(probabilities), accuracy)
-    grouped = df.groupBy(*_keys(keys)).agg(F.count(value).alias(count_name), q.alias("_q"))
-    return grouped.select(
-        *_keys(keys),
-        count_name,
-        *[F.col("_q")[i].alias(name) for i, name in enumerate(names)],
+    group = _keys(keys)
+    counts = df.groupBy(*group, value).agg(F.count(value).alias("_n"))
+    whole = Window.partitionBy(*group)
+    up_to = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_rank", F.sum("_n").over(up_to)).withColumn("_all", F.sum("_n").over(whole))
+    return ranked.groupBy(*group).agg(
+        F.sum("_n").alias(count_name),
+        *[F.min(F.when(F.col("_rank") >= F.col("_all") * p, F.col(value))).alias(n) for p, n in zip(probabilities, names)],
     )
 
 
@@ -89,6 +90,8 @@ def approx_distinct_by(
     standard error about 1.04 / sqrt(2^lg_config_k), 0.8% at the default),
     so small groups are counted exactly and large ones in bounded memory.
     Sketches merge across partitions, so the aggregate has a map-side phase.
+    With many groups, raise ``spark.sql.objectHashAggregate.sortBased.fallbackThreshold``
+    (default 128 groups per task), above which Spark sorts the rows instead.
     """
     return df.groupBy(*_keys(keys)).agg(
         F.count(F.lit(1)).alias(count_name),
@@ -100,10 +103,11 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys found in two or more rows: key, n_rows, n_distinct (distinct whole rows).
 
     Distinct rows compare all columns with NULL equal to NULL, as grouping
-    does. Both levels are partial hash aggregates: the first shuffles on the
-    whole row, so a hot key's distinct records spread over tasks, and the
-    second moves one small row per (key, record) group.
+    does. Keys alone are counted first; whole rows move only for those that
+    repeat, unless these are too many to broadcast. A hot key's distinct
+    records spread over tasks, as they are grouped by the whole row.
     """
-    records = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = records.groupBy(key).agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
-    return per_key.where(F.col("n_rows") >= 2)
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select(F.col(key).alias("_key"))
+    rows = df.join(bounded_broadcast(repeated), df[key].eqNullSafe(F.col("_key")), "left_semi")
+    records = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return records.groupBy(key).agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

@@ -206,12 +206,8 @@ FROM title_basics GROUP BY startYear
 """
 
 
-def runtime_quantiles_by_genres(titles: DataFrame, relative_error: float = 0.001) -> DataFrame:
-    """Per genres string: exact runtime count and approximate quartiles.
-
-    The quartiles come from a mergeable sketch per group (rank error at most
-    ``relative_error`` of the group size), never from sorting a whole group.
-    """
+def runtime_quantiles_by_genres(titles: DataFrame) -> DataFrame:
+    """Per genres string: runtime count and quartiles, from the numbers of titles of each runtime."""
     return quantiles_by(
         titles,
         "genres",
@@ -219,7 +215,6 @@ def runtime_quantiles_by_genres(titles: DataFrame, relative_error: float = 0.001
         (0.25, 0.5, 0.75),
         ("p25", "p50", "p75"),
         count_name="n_runtime",
-        relative_error=relative_error,
     )
 
 
