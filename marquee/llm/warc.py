@@ -8,6 +8,11 @@ record is located by looking at a few nodes and the records of one range.
 
 from __future__ import annotations
 
+import re
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,17 +20,21 @@ from marquee.llm.storage import store
 
 VERSION = "WARC/1.1\r\n"
 END = "\r\n\r\n"
+_LENGTH = re.compile(r"^Content-Length: ([0-9]{1,10})\r?$", re.MULTILINE)
+
 
+def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+    """``page_id``, ``url`` and ``html`` as one resource record each (column ``value``); nulls count as empty.
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` as one response record each (column ``value``); nulls count as empty."""
+    ``date`` is the records' ``WARC-Date``, for pages whose time of capture is not known.
+    """
     html = F.coalesce("html", F.lit(""))
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "")
     return pages.select(
         F.concat(
-            F.lit(VERSION + "WARC-Type: response\r\nWARC-Record-ID: <urn:page:"),
+            F.lit(VERSION + "WARC-Type: resource\r\nWARC-Record-ID: <urn:page:"),
             F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-            F.lit(">\r\nWARC-Target-URI: "),
+            F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "),
             url,
             F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
             F.octet_length(html).cast("string"),
@@ -45,23 +54,76 @@ def write_archives(records: DataFrame, path: str) -> None:
     (writer.partitionBy("archive") if "archive" in records.columns else writer).text(path)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """(archive, block, at, value): records without version line and end, in the order of block and at.
+def _missing_bytes(record: str) -> int:
+    """How much a record's content falls short of its ``Content-Length``; 0 without a valid header."""
+    header, _, content = record.partition(END)
+    length = _LENGTH.search(header)
+    return max(0, int(length[1]) - len(content.encode())) if length else 0
+
 
-    A page that itself holds the border between two records is cut there, in
-    every replica alike.
+def whole_records(parts: Iterable[str]) -> Iterator[str]:
+    """Records of one archive from its parts between record borders.
+
+    A page can hold such a border itself. A part that is shorter than its
+    ``Content-Length`` is joined with those after it if together they have
+    exactly this length; otherwise it is a damaged record and stays alone.
     """
+    waiting: deque[str] = deque()
+    parts = iter(parts)
+    while waiting or (part := next(parts, None)) is not None:
+        record = waiting.popleft() if waiting else part
+        missing, taken = _missing_bytes(record), 0
+        while missing > 0:
+            if taken == len(waiting):
+                following = next(parts, None)
+                if following is None:
+                    break
+                waiting.append(following)
+            missing -= len((END + VERSION + waiting[taken]).encode())
+            taken += 1
+        if taken and missing == 0:
+            record = (END + VERSION).join([record, *(waiting.popleft() for _ in range(taken))])
+        yield record
+
+
+def _bare(values: Iterable[str]) -> Iterator[str]:
+    """Parts of one archive without the version line of its first and the end of its last record."""
+    last = None
+    for value in values:
+        if last is not None:
+            yield last
+        last = value if last is not None else value.removeprefix(VERSION)
+    if last is not None:
+        yield last.removesuffix(END)
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """(archive, block, at, value): records without version line and end, in the order of block and at."""
     raw = spark.read.option("lineSep", END + VERSION).text(path)
     named = F.col("archive").cast("string") if "archive" in raw.columns else F.element_at(F.split("_metadata.file_path", "/"), -1)
-    value = F.col("value")
-    value = F.when(value.startswith(VERSION), F.substr(value, F.lit(len(VERSION) + 1))).otherwise(value)
-    value = F.when(value.endswith(END), F.substr(value, F.lit(1), F.length(value) - len(END))).otherwise(value)
-    return raw.select(
-        named.alias("archive"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("at"),
-        value.alias("value"),
-    )
+    file, block = (F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_block_start"))
+    parts = raw.select(named.alias("archive"), block, file, "value")
+
+    def join(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        def batch_of(records: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*records)], names=["archive", "block", "value"])
+
+        rows = (tuple(c[i].as_py() for c in batch.columns) for batch in batches for i in range(batch.num_rows))
+        records, size = [], 0
+        for (archive, block, _), group in groupby(rows, key=lambda row: row[:3]):
+            for record in whole_records(_bare(row[3] for row in group)):
+                records.append((archive, block, record))
+                size += len(record)
+                if size > 4_000_000:
+                    yield batch_of(records)
+                    records, size = [], 0
+        if records:
+            yield batch_of(records)
+
+    records = parts.mapInArrow(join, "archive string, block long, value string")
+    return records.select("archive", "block", F.monotonically_increasing_id().alias("at"), "value")
 
 
 def record_hashes(archives: DataFrame) -> DataFrame:
