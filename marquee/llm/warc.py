@@ -44,13 +44,16 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFr
     )
 
 
-def write_archives(records: DataFrame, path: str) -> None:
+def write_archives(records: DataFrame, path: str, level: str = "BEST_SPEED") -> None:
     """Write records to the new folder ``path``, one compressed archive per task.
 
+    ``level`` is the name of a compression level; "DEFAULT_COMPRESSION" makes
+    archives smaller, in more time.
+
     With a column ``archive`` beside ``value``, archives take their names from
     it, as a folder each; rows must then be sorted by ``archive`` within tasks.
     """
-    writer = records.write.option("compression", "gzip").option("lineSep", END)
+    writer = records.write.option("compression", "gzip").option("zlib.compress.level", level).option("lineSep", END)
     (writer.partitionBy("archive") if "archive" in records.columns else writer).text(path)
 
 
