@@ -42,3 +42,20 @@ def test_summary_groupings_come_from_one_scan(spark, sf001):
     assert kinds[0] == 1
     assert kinds[1] == titles.select("genres").distinct().count()
     assert kinds[2] == titles.select("startYear").distinct().count()
+
+
+def test_results_as_json_rows(spark):
+    """Made-up results with nulls, doubles to round and characters to escape."""
+    from marquee.plans.report import results_as_json
+
+    texts = spark.createDataFrame([('a "b" \\ \t/é\u2028', None, 3), (None, 2.0000005, None)], "s string, d double, n int")
+    numbers = spark.createDataFrame([(45.5,), (1e-9,), (1.25e12,), (-0.1234565,)], "m double")
+    found = [tuple(r) for r in results_as_json({"texts": texts, "numbers": numbers}).collect()]
+    assert sorted(found) == sorted([
+        ("texts", '{"s":"a \\"b\\" \\\\ \\t/é\u2028","d":null,"n":3}'),
+        ("texts", '{"s":null,"d":2.000001,"n":null}'),
+        ("numbers", '{"m":45.500000}'),
+        ("numbers", '{"m":0.000000}'),
+        ("numbers", '{"m":1250000000000.000000}'),
+        ("numbers", '{"m":-0.123457}'),
+    ])
