@@ -114,7 +114,8 @@ def meet(queries: DataFrame, entries: DataFrame, select: Callable) -> DataFrame:
     slots = max(1, entries.count())
     asking = queries.select(*(F.col(c).alias(f"q_{c}") for c in queries.columns), F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
     holding = entries.select(*(F.col(c).alias(f"e_{c}") for c in entries.columns), F.pmod(F.xxhash64("keys"), F.lit(slots)).cast("int").alias("slot"))
-    pairs = asking.join(holding, (asking.slot == holding.slot) & (F.col("q_width") == F.col("e_width"))).drop("slot")
+    # the queries are repeated for every slot, which file sizes don't tell: a broadcast would take them all through the driver
+    pairs = asking.hint("merge").join(holding, (asking.slot == holding.slot) & (F.col("q_width") == F.col("e_width"))).drop("slot")
     # a pair is little data and much work: it gets a task of its own up to the session's number of partitions
     tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return pairs.repartition(tasks).mapInArrow(run, ENTRY_SCHEMA)
@@ -183,8 +184,8 @@ def exact_top_k(rows: DataFrame, k: int = 20, every: int = 20, block: int = 8192
     answers = top.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("nth", "entry", "score"))).alias("top"))
     others = F.slice(F.filter("top", lambda t: t.entry != F.col("vec_id")), 1, k)
     return (
-        asked.join(queries, "vector")
-        .join(answers, "query")
+        asked.join(queries.hint("merge"), "vector")
+        .join(answers.hint("merge"), "query")
         .select(F.col("vec_id").alias("query_id"), F.posexplode(others).alias("at", "found"))
         .select("query_id", (F.col("at") + 1).alias("rank"), F.col("found.entry").alias("vec_id"), "found.score")
     )

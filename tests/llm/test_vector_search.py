@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from marquee.llm.vector_search import exact_top_k
+from marquee.llm.vector_search import blocks, exact_top_k, from_cutoff, meet
 
 ROWS = "vec_id long, embedding array<float>, score int, query int"  # columns that the search uses as well
 
@@ -51,3 +51,12 @@ def test_copies_odd_rows_and_lengths(spark):
 
 def test_empty_table(spark):
     check(spark, [])
+
+
+def test_queries_reach_the_blocks_without_the_driver(spark):
+    """Repeated for every block of entries, the queries outgrow what a broadcast may hold."""
+    rows = spark.createDataFrame([(i, [i % 7, i % 3], 0, 0) for i in range(90)], "id long, vector array<long>, score long, entry long")
+    met = meet(blocks(rows, 10), blocks(rows.select("id", "vector"), 10), from_cutoff)
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert met.count() == sum(a % 7 * (b % 7) + a % 3 * (b % 3) > 0 or b == 0 for a in range(90) for b in range(90))
