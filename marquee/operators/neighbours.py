@@ -8,7 +8,9 @@ number is measured on the sample against a full comparison.
 
 Vectors are packed into blocks by cell, and a block meets another only if one
 of its vectors searches a cell there. A pair of blocks is a row, so the work of
-a large cell spreads over tasks. Equal vectors are searched once.
+a large cell spreads over tasks. Blocks grow with the table: their number stays
+the same, and so does the number of times that a vector is sent to another
+block. Equal vectors are searched once.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 
 from marquee.operators.join import materialize
 
-BLOCK_SCHEMA = "width long, keys binary, cells array<int>, searched array<int>, vectors binary"
+BLOCK_SCHEMA = "width long, keys binary, cells array<int>, sizes array<int>, searched array<array<int>>, kind string, vectors binary"
+BLOCKS, LARGEST_BLOCK = 12, 65_536
 
 
 @dataclass(frozen=True)
@@ -88,13 +91,17 @@ def nearest_neighbours(
     compared. ``similarity`` is the cosine of the stored vectors in double
     precision. About ``recall`` of the rows are right; all are where at most a
     thousand vectors of one length are given. ``sample_rows`` bounds what the
-    index is fitted on, ``block`` the vectors that a task compares at once.
+    index is fitted on. A block holds ``block`` vectors, or more in large tables.
     """
     plain = rows.where(usable(vector)).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
     same = Window.partitionBy("v").orderBy("id")
     few = plain.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= k + 1)  # copies beyond are never needed
     groups = materialize(few.groupBy("v").agg(F.min("id").alias("first"), F.collect_list("id").alias("ids")))
-    blocks = materialize(_blocks(groups, _indexes(groups, k, sample_rows, recall), block).withColumn("block", F.monotonically_increasing_id()))
+    n = groups.count()
+    size = max(block, min(LARGEST_BLOCK, -(-n // BLOCKS)))
+    # ranges differ a little in length, so a block may hold more than its share
+    packed = _blocks(groups, _indexes(groups, k, sample_rows, recall), max(1, -(-n // size)), size + size // 3)
+    blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
 
     best = Window.partitionBy("first").orderBy(F.desc("similarity"), "id")
     found = _compare(blocks, k + 1).withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
@@ -126,8 +133,8 @@ def _index(indexes: dict[int, CellIndex], width: int) -> CellIndex:
     return indexes.get(width) or CellIndex(np.zeros((1, width)), 1)
 
 
-def _blocks(groups: DataFrame, indexes: dict[int, CellIndex], size: int) -> DataFrame:
-    """Unit vectors packed by length and cell, with the cells that they fill and those that they search."""
+def _blocks(groups: DataFrame, indexes: dict[int, CellIndex], parts: int, size: int) -> DataFrame:
+    """Vectors packed by length and cell, with the cells that they fill, and for each cell those that its vectors search."""
 
     def assign(batches: Iterator) -> Iterator:
         import pandas as pd
@@ -151,25 +158,33 @@ def _blocks(groups: DataFrame, indexes: dict[int, CellIndex], size: int) -> Data
             yield packed(waiting, pa)
 
     def packed(rows: list[tuple], pa):
-        width, vectors = rows[0][0], unit(np.array([r[3] for r in rows]))
+        width, vectors = rows[0][0], np.array([r[3] for r in rows])
+        cells, starts, sizes = np.unique([r[1] for r in rows], return_index=True, return_counts=True)
+        ranked = _index(indexes, width).ranked(unit(vectors))
+        with np.errstate(over="ignore"):
+            short = vectors.astype(np.float32)
+        stored = short if (short == vectors).all() else vectors  # half the size, if nothing is lost
         block = {
             "width": width,
             "keys": np.array([r[2] for r in rows], np.int64).tobytes(),
-            "cells": sorted({r[1] for r in rows}),
-            "searched": np.unique(_index(indexes, width).ranked(vectors)).tolist(),
-            "vectors": vectors.tobytes(),
+            "cells": cells.tolist(),
+            "sizes": sizes.tolist(),
+            "searched": [np.unique(part).tolist() for part in np.split(ranked, starts[1:])],
+            "kind": stored.dtype.str,
+            "vectors": stored.tobytes(),
         }
-        types = (pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary())
+        ints = pa.list_(pa.int32())
+        types = (pa.int64(), pa.binary(), ints, ints, pa.list_(ints), pa.string(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(block.values(), types)], names=list(block))
 
     placed = groups.select("first", "v").mapInPandas(assign, "width long, cell int, first long, v array<double>")
     # the key comes last in the order, so that a large cell is dealt over several partitions
-    ordered = placed.repartitionByRange("width", "cell", "first").sortWithinPartitions("width", "cell", "first")
+    ordered = placed.repartitionByRange(parts, "width", "cell", "first").sortWithinPartitions("width", "cell", "first")
     return ordered.mapInArrow(pack, BLOCK_SCHEMA)
 
 
 def _compare(blocks: DataFrame, k: int) -> DataFrame:
-    """(first, id, similarity): the ``k`` best for each vector in each block with a cell that its own block searches."""
+    """(first, id, similarity): the ``k`` best for each vector in each block with a cell that its own cell searches."""
 
     def best(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -177,19 +192,32 @@ def _compare(blocks: DataFrame, k: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 keys, others = (np.frombuffer(row[c], np.int64) for c in ("keys", "other_keys"))
-                mine, theirs = (np.frombuffer(row[c], float).reshape(-1, row["width"]) for c in ("vectors", "other_vectors"))
-                take = min(k, len(others))
-                for at in range(0, len(keys), 512):
-                    likeness = mine[at : at + 512] @ theirs.T
-                    top = np.argpartition(-likeness, take - 1, axis=1)[:, :take]
-                    found = (np.repeat(keys[at : at + 512], take), others[top].ravel(), np.take_along_axis(likeness, top, axis=1).ravel())
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["first", "id", "similarity"])
-
-    asks = blocks.select("width", "block", F.explode("searched").alias("cell"))
+                mine, theirs = (unpacked(row, side) for side in ("", "other_"))
+                cells, end = np.repeat(row["other_cells"], row["other_sizes"]), 0
+                for size, searched in zip(row["sizes"], row["searched"]):
+                    start, end = end, end + size
+                    # a vector's own block is compared in full, so that small cells have neighbours enough
+                    near = np.flatnonzero(np.isin(cells, searched) | (row["block"] == row["other"]))
+                    if not len(near):
+                        continue
+                    held, ids, take = theirs[near], others[near], min(k, len(near))
+                    step = max(1, 2**21 // len(near))
+                    for at in range(start, end, step):
+                        part = slice(at, min(at + step, end))
+                        likeness = mine[part] @ held.T
+                        top = np.argpartition(-likeness, take - 1, axis=1)[:, :take]
+                        found = (np.repeat(keys[part], take), ids[top].ravel(), np.take_along_axis(likeness, top, axis=1).ravel())
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["first", "id", "similarity"])
+
+    def unpacked(row: dict, side: str) -> np.ndarray:
+        return unit(np.frombuffer(row[f"{side}vectors"], row[f"{side}kind"]).astype(float).reshape(-1, row["width"]))
+
+    asks = blocks.select("width", "block", F.explode(F.array_distinct(F.flatten("searched"))).alias("cell"))
     holds = blocks.select("width", F.col("block").alias("other"), F.explode("cells").alias("cell"))
     pairs = asks.join(holds, ["width", "cell"]).select("block", "other").distinct()
-    sides = pairs.join(blocks.select("block", "width", "keys", "vectors"), "block").join(
-        blocks.select(F.col("block").alias("other"), F.col("keys").alias("other_keys"), F.col("vectors").alias("other_vectors")), "other"
+    held = ("keys", "cells", "sizes", "kind", "vectors")
+    sides = pairs.join(blocks.select("block", "width", "searched", "keys", "sizes", "kind", "vectors"), "block").join(
+        blocks.select(F.col("block").alias("other"), *(F.col(c).alias(f"other_{c}") for c in held)), "other"
     )
     # a pair is little data and much work: rows are dealt out one by one
     tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from marquee.operators import neighbours
 from marquee.operators.neighbours import fit_index, nearest_neighbours, unit
 from marquee.plans.vectors import nearest_vectors
 from marquee.sources.catalog import read_table
@@ -61,6 +62,16 @@ def test_copies_lengths_and_vectors_without_direction(spark):
     assert share_right([tuple(r) for r in nearest_neighbours(rows, "id", "v", k=4).collect()], stored, 4) == 1
 
 
+def test_larger_tables_have_larger_blocks(spark, monkeypatch):
+    """The number of blocks, and with it how often a vector is sent to others, doesn't grow with the table."""
+    made, compare = [], neighbours._compare
+    monkeypatch.setattr(neighbours, "_compare", lambda blocks, k: made.append(blocks.count()) or compare(blocks, k))
+    for n in (1000, 4000):
+        rows = spark.range(n).selectExpr("id", "array(cos(id), sin(id)) v").coalesce(1)
+        assert nearest_neighbours(rows, "id", "v", k=2, block=20).count() == 2 * n
+    assert made[1] <= made[0] + 8
+
+
 @pytest.mark.parametrize("n", [0, 1])
 def test_nothing_to_compare(spark, n):
     rows = spark.createDataFrame([(1, [1.0])][:n], "id long, v array<float>")
