@@ -13,7 +13,11 @@ from collections.abc import Iterable, Iterator
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PARTS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 #: A space or none, Latin letters, and ASCII marks but the apostrophe, which begins endings such as 's.
-_PLAIN = re.compile(r"( ?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]+)([!-&(-/:-@\[-`{-~]*)")
+#: U+0130, a dotted capital I, is left out, as its lower case is a letter and a mark.
+_PLAIN = re.compile(r"( ?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+)([!-&(-/:-@\[-`{-~]*)")
+
+#: Characters at which ``str.split`` splits although they are no white space to the tokenizers.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 def tokenizer_spec(name: str, folder: str | None = None) -> str:
@@ -37,6 +41,9 @@ class TextEncoder(dict):
     Nearly all new parts are a word of Latin letters with marks after it. The
     tokenizers split between the two as well, so they are remembered apart, and
     the word goes straight to the BPE model. Other parts are encoded in full.
+
+    Where white space has no ids and case makes no difference, parts are words
+    alone and in lower case, so that fewer of them are new.
     """
 
     def __init__(self, spec: str, max_known: int = 800_000):
@@ -48,6 +55,7 @@ class TextEncoder(dict):
         self._model = self._tokenizer.model
         self._lower = self._in_full("A") == self._in_full("a")
         self._space = "" if self._in_full(" a") == self._in_full("a") else byte_letters(" ")
+        self._words_only = self._in_full("a b\n") == self._in_full("a") + self._in_full("b")
         self._max_known = max_known
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -55,7 +63,14 @@ class TextEncoder(dict):
         if len(self) > self._max_known:
             for part in list(itertools.islice(self, len(self) // 2)):
                 del self[part]
-        return [b"".join(map(self.__getitem__, _PARTS.findall(t))) for t in texts]
+        return [b"".join(map(self.__getitem__, self._parts(t))) for t in texts]
+
+    def _parts(self, text: str) -> list[str]:
+        if self._lower and _is_latin1(text):  # beyond Latin-1, Python and the tokenizers differ in a few lower-case letters
+            text = text.lower()
+        if self._words_only and not any(map(text.__contains__, _SEPARATORS)):
+            return text.split()
+        return _PARTS.findall(text)
 
     def __missing__(self, part: str) -> bytes:
         plain = _PLAIN.fullmatch(part)
@@ -74,6 +89,14 @@ class TextEncoder(dict):
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def _is_latin1(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
